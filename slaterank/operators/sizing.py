@@ -1,0 +1,19 @@
+"""Size checks before broadcasting a join side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None) -> DataFrame:
+    """Hint ``df`` for broadcast only after counting at most ``max_rows + 1`` of its rows.
+
+    Larger sides keep a shuffle join, which adaptive execution can still
+    split when one key is skewed. ``max_rows=None`` leaves the choice to Spark.
+    """
+    if max_rows is None:
+        return df
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
