@@ -147,3 +147,6 @@ def serving_user_features(spark: SparkSession, folder: str) -> DataFrame:
         )
         .withColumn("user_prior_ctr", smoothed_rate(F.col("clicks"), F.col("rows"), a, b))
     )
+
+
+from .incremental import incremental_item_statistics
