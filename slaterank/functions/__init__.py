@@ -2,6 +2,8 @@
 
 from .columns import (
     EPOCH,
+    EPOCH_SECONDS,
+    event_time,
     flag,
     logistic,
     nan_if_null,
@@ -13,6 +15,8 @@ from .columns import (
 
 __all__ = [
     "EPOCH",
+    "EPOCH_SECONDS",
+    "event_time",
     "flag",
     "logistic",
     "nan_if_null",

@@ -10,14 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Start of day 0 of the log: ``ts`` counts seconds from here.
+# Start of day 0 of the log (UTC): ``ts`` counts seconds from here.
 EPOCH = "2026-03-02 00:00:00"
+EPOCH_SECONDS = 1_772_409_600
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def event_time(ts: str | Column = "ts") -> Column:
+    """The search's second as a timestamp: day-0 start plus ``ts`` seconds."""
+    return F.timestamp_seconds(F.lit(EPOCH_SECONDS) + _col(ts))
+
+
 def flag(c: str | Column) -> Column:
     """1 where the boolean is true, 0 where false or null."""
     return F.when(_col(c), F.lit(1)).otherwise(F.lit(0))
