@@ -38,7 +38,7 @@ def test_curve_and_weights(spark):
     assert curve.rows == ((1, 1.0, 4), (2, 0.5, 4), (3, 1.0, 4), (4, 0.0, 4))
     weights = ops.add_ips_weights(log.filter("clicked"), curve, 0.05)
     by_pos = {r["position"]: r["ips_weight"] for r in weights.select("position", "ips_weight").distinct().collect()}
-    assert by_pos == {1: 1.0, 2: 2.0, 3: 1.0, 5: 1.0}
+    assert by_pos == {1: 1.0, 2: 2.0, 3: 1.0, 4: 20.0, 5: 1.0}
     unclicked = ops.add_ips_weights(log.filter("not clicked"), curve).select("ips_weight").distinct().collect()
     assert [r[0] for r in unclicked] == [1.0]
 
