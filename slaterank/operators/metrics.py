@@ -173,12 +173,21 @@ def ndcg_at_cutoffs(
     if not isinstance(orderings, Mapping):
         orderings = {name: name for name in orderings}
     ranked = _ranked(df, orderings, ("search_id",))
-    ideal = F.col("_rank_ideal")
+    # Each row's gain under each ordering is computed once; the cutoffs only compare ranks.
+    top = max(cutoffs)
+    gains = {"ideal": gain_at(F.col("_rank_ideal"), top)}
+    gains.update({name: gain_at(F.col(f"_rank_{name}"), top) for name in orderings})
+    ranked = ranked.withColumns({f"_gain_{n}": g for n, g in gains.items()})
+
+    def dcg(name: str, k: int):
+        rank = F.col("_rank_ideal" if name == "ideal" else f"_rank_{name}")
+        return F.sum(F.when(rank <= k, F.col(f"_gain_{name}")).otherwise(F.lit(0.0)))
+
     aggs = []
     for k in cutoffs:
-        aggs.append(F.sum(gain_at(ideal, k)).alias(f"idcg_{k}"))
+        aggs.append(dcg("ideal", k).alias(f"idcg_{k}"))
         for name in orderings:
-            aggs.append(F.sum(gain_at(F.col(f"_rank_{name}"), k)).alias(f"dcg_{name}_{k}"))
+            aggs.append(dcg(name, k).alias(f"dcg_{name}_{k}"))
     per = ranked.groupBy("search_id").agg(*aggs)
     totals = []
     for k in cutoffs:

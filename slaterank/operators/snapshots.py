@@ -43,13 +43,15 @@ class SnapshotTable:
         ledger = self._ledger()
         return ledger[-1][0] if ledger else 0
 
-    def read(self) -> DataFrame:
-        """The newest committed snapshot."""
-        v = self.version()
+    def _read_version(self, v: int) -> DataFrame:
         if v == 0:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(os.path.join(self.path, "snapshots", f"version={v}"))
 
+    def read(self) -> DataFrame:
+        """The newest committed snapshot."""
+        return self._read_version(self.version())
+
     def upsert(self, updates: DataFrame, label: int, add: Sequence[str] = ()) -> bool:
         """Apply ``updates`` once under ``label``; return False if it was already applied.
 
@@ -57,10 +59,12 @@ class SnapshotTable:
         ``add`` are summed with the stored values and the other columns are
         replaced by the update's values.
         """
-        if label in self.applied():
+        ledger = self._ledger()
+        if label in {lab for _, lab in ledger}:
             return False
-        v = self.version() + 1
-        current = self.read()
+        current_version = ledger[-1][0] if ledger else 0
+        v = current_version + 1
+        current = self._read_version(current_version)
         cols = [c for c in current.columns if c not in self.keys]
         u = updates.select(*self.keys, *[F.col(c).alias(f"_new_{c}") for c in cols], F.lit(True).alias("_hit"))
         merged = current.join(u, self.keys, "full")
@@ -73,6 +77,6 @@ class SnapshotTable:
                 out.append(F.when(F.col("_hit").isNotNull(), new).otherwise(F.col(c)).alias(c))
         result = merged.select(*self.keys, *out)
         result.write.mode("overwrite").parquet(os.path.join(self.path, "snapshots", f"version={v}"))
-        ledger = self.spark.createDataFrame([(int(label),)], "label long")
-        ledger.write.mode("overwrite").parquet(os.path.join(self.path, "ledger", f"version={v}"))
+        ledger_row = self.spark.createDataFrame([(int(label),)], "label long")
+        ledger_row.write.mode("overwrite").parquet(os.path.join(self.path, "ledger", f"version={v}"))
         return True

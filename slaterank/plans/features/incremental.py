@@ -8,9 +8,11 @@ a full recomputation over the same days, whatever the merge order.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ...functions import flag
 from ...operators import signals as S
 from ...operators.snapshots import SnapshotTable
 from ...sources.outputs import output_folder
@@ -25,15 +27,39 @@ def item_count_store(spark: SparkSession, path: str) -> SnapshotTable:
 
 def merge_day(store: SnapshotTable, log: DataFrame, day: int) -> bool:
     """Upsert one day's per-item counts; False when the day was merged before."""
-    if day in store.applied():
-        return False
     counts = S.item_counts(log.filter(F.col("day") == day))
     return store.upsert(counts, day, add=("n", "clicks", "bookings"))
 
 
 def merge_days(store: SnapshotTable, log: DataFrame, days: list[int]) -> list[int]:
-    """Merge ``days`` in order; return the days merged by this call."""
-    return [d for d in days if merge_day(store, log, d)]
+    """Merge ``days`` in order; return the days merged by this call.
+
+    The pending days' counts come from one grouped scan of the log, kept
+    while the days are merged one at a time.
+    """
+    done = store.applied()
+    pending = [d for d in days if d not in done]
+    if not pending:
+        return []
+    daily = (
+        log.filter(F.col("day").isin(pending))
+        .groupBy("day", "item_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(flag("clicked")).cast("long").alias("clicks"),
+            F.sum(flag("booked")).cast("long").alias("bookings"),
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        merged = []
+        for d in pending:
+            counts = daily.filter(F.col("day") == d).drop("day")
+            if store.upsert(counts, d, add=("n", "clicks", "bookings")):
+                merged.append(d)
+        return merged
+    finally:
+        daily.unpersist()
 
 
 def incremental_item_statistics(spark: SparkSession, folder: str) -> DataFrame:
