@@ -100,7 +100,14 @@ def propensity_recovery(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("propensity") - fitted).alias("error"),
     ).orderBy("position")
 
+def propensity_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Training-day propensities with 95% delta-method confidence intervals."""
+    log = impressions(spark, folder, "position_bias")
+    return P.propensity_intervals(train_rows(log)).orderBy("position")
+
+
 __all__ = [
+    "propensity_intervals",
     "clip_sensitivity",
     "debiased_item_ctr",
     "ips_weights",
