@@ -119,21 +119,28 @@ def select_slate(
     k: int = DEFAULT_K,
     seed: int = DEFAULT_SEED,
     incumbent_score: Column | None = None,
+    search_cols: tuple[str, ...] = (),
+    listing_cols: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``search_id, city_id, item_id, position`` of each search's top-k page.
+    """``search_id, city_id, item_id, position`` (plus requested columns) of each top-k page.
 
     Exploit searches (``is_explore`` not true) show the k listings with the
     highest ``incumbent_score`` (default ``-price``; null last, ties to the
     lower ``item_id``). Explore searches order their whole market by a seeded
     hash of (seed, search_id, item_id) and show the first k. A market with
-    fewer than k listings gives a shorter page.
+    fewer than k listings gives a shorter page. ``search_cols`` and
+    ``listing_cols`` are carried from the two inputs.
     """
     score = -F.col("price") if incumbent_score is None else incumbent_score
     s = distinct_searches(searches).select(
-        "search_id", "city_id", F.coalesce(F.col("is_explore"), F.lit(False)).alias("_explore")
+        "search_id",
+        "city_id",
+        *search_cols,
+        F.coalesce(F.col("is_explore"), F.lit(False)).alias("_explore"),
     )
+    out_cols = ["search_id", "city_id", "item_id", "position", *search_cols, *listing_cols]
     top = (
-        listings.select("city_id", "item_id", score.alias("_score"))
+        listings.select("city_id", "item_id", *listing_cols, score.alias("_score"))
         .withColumn(
             "position",
             F.row_number().over(
@@ -141,12 +148,12 @@ def select_slate(
             ),
         )
         .filter(F.col("position") <= k)
-        .select("city_id", "item_id", "position")
+        .drop("_score")
     )
-    exploit = s.filter(~F.col("_explore")).join(top, "city_id").select("search_id", "city_id", "item_id", "position")
+    exploit = s.filter(~F.col("_explore")).join(top, "city_id").select(*out_cols)
     shuffled = (
         s.filter(F.col("_explore"))
-        .join(listings.select("city_id", "item_id"), "city_id")
+        .join(listings.select("city_id", "item_id", *listing_cols), "city_id")
         .withColumn(
             "position",
             F.row_number().over(
@@ -156,7 +163,7 @@ def select_slate(
             ),
         )
         .filter(F.col("position") <= k)
-        .select("search_id", "city_id", "item_id", "position")
+        .select(*out_cols)
     )
     return exploit.unionByName(shuffled)
 
@@ -219,14 +226,13 @@ def build_result_pages(
     """Shown listings with grade and expected engagement, plus the search's ``day``.
 
     Columns: ``search_id, item_id, position, grade, expected_click,
-    expected_book, day``. Relevance is the listing's ``quality``.
+    expected_book, day``. Relevance is the listing's ``quality``; grades are
+    ranked per market and travel with the listing into the page.
     """
-    pages = select_slate(searches, listings, k, seed)
-    graded = market_grades(listings).select("item_id", "quality", "grade")
-    days = distinct_searches(searches).select("search_id", "day")
-    shown = pages.join(graded, "item_id").join(days, "search_id")
+    graded = grade_by_rank(listings.select("city_id", "item_id", "price", "quality"), "quality", GRADE_CUTOFFS, ("city_id",))
+    pages = select_slate(searches, graded, k, seed, search_cols=("day",), listing_cols=("quality", "grade"))
     p_click, p_book = engagement_probabilities(F.col("quality"), F.col("position"), eta)
-    return shown.select(
+    return pages.select(
         "search_id",
         "item_id",
         "position",
