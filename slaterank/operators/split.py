@@ -14,8 +14,17 @@ def train_cut(days: int = DEFAULT_DAYS, train_frac: float = DEFAULT_TRAIN_FRAC)
     return int(days * train_frac)
 
 
-def split_by_day(log: DataFrame, cut: int) -> tuple[DataFrame, DataFrame]:
-    """``(day < cut, day >= cut)``; a null day falls in neither side."""
+def split_by_day(
+    log: DataFrame,
+    days: int = DEFAULT_DAYS,
+    train_frac: float = DEFAULT_TRAIN_FRAC,
+    cut: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """``(day < cut, day >= cut)`` with ``cut = int(days * train_frac)`` unless given.
+
+    The cut comes from the parameters, not the data; a null day falls in neither side.
+    """
+    cut = train_cut(days, train_frac) if cut is None else cut
     return log.filter(F.col("day") < cut), log.filter(F.col("day") >= cut)
 
 

@@ -50,10 +50,46 @@ class ExperimentConfig:
 
 @dataclass
 class ExperimentResult:
+    """Split sizes, the propensity curve and one metrics row per ordering."""
+
     counts: DataFrame
     curve: DataFrame
     metrics: DataFrame
 
+    def to_dict(self) -> dict:
+        """The three small tables as plain Python values."""
+        return {
+            "counts": {r["split"]: int(r["rows"]) for r in self.counts.collect()},
+            "propensities": [r.asDict() for r in self.curve.orderBy("position").collect()],
+            "metrics": {r["ordering"]: r.asDict() for r in self.metrics.collect()},
+        }
+
+
+RESULT_TABLES = ("counts", "curve", "metrics")
+
+
+def result_schemas(k: int = 10) -> dict[str, str]:
+    """Declared schemas of the three result tables."""
+    return {
+        "counts": "split string, rows long",
+        "curve": "position int, propensity double, impressions long",
+        "metrics": f"ordering string, ndcg_at_{k} double, mrr double, ndcg_searches long, mrr_searches long",
+    }
+
+
+def write_results(result: ExperimentResult, path: str, fmt: str = "parquet") -> None:
+    """Write counts, curve and metrics as three tables under ``path``, replacing earlier ones."""
+    for name in RESULT_TABLES:
+        write_table(getattr(result, name), os.path.join(path, name), fmt=fmt)
+
+
+def read_results(spark: SparkSession, path: str, fmt: str = "parquet", k: int = 10) -> ExperimentResult:
+    """Read the tables written by :func:`write_results` with their declared schemas."""
+    schemas = result_schemas(k)
+    return ExperimentResult(
+        *(read_table(spark, os.path.join(path, name), fmt=fmt, schema=schemas[name]) for name in RESULT_TABLES)
+    )
+
 
 def featured_log(log: DataFrame, cfg: ExperimentConfig) -> tuple[P.PropensityCurve, DataFrame]:
     """Curve from training days and the whole log with weights and features."""
@@ -76,8 +112,12 @@ def run_experiment(
     log_path: str,
     out_dir: str | None = None,
     cfg: ExperimentConfig = ExperimentConfig(),
+    fmt: str = "parquet",
 ) -> ExperimentResult:
-    """Run the experiment on the log at ``log_path``; write results under ``out_dir``."""
+    """Run the experiment on the log at ``log_path``; write results under ``out_dir``.
+
+    A rerun with the same ``out_dir`` replaces the earlier tables.
+    """
     log = read_impressions(spark, log_path, "experiment")
     curve, featured = featured_log(log, cfg)
     featured = featured.persist(StorageLevel.MEMORY_AND_DISK)
@@ -91,11 +131,8 @@ def run_experiment(
         featured.unpersist()
     metrics = spark.createDataFrame(metrics_rows, metrics.schema)
     counts = split_counts(log, cfg.cut).select("split", "rows")
-    curve_df = curve.to_frame(spark)
+    result = ExperimentResult(counts=counts, curve=curve.to_frame(spark), metrics=metrics)
     if out_dir is not None:
-        write_table(counts, os.path.join(out_dir, "counts"))
-        write_table(curve_df, os.path.join(out_dir, "curve"))
-        write_table(metrics, os.path.join(out_dir, "metrics"))
-        counts = read_table(spark, os.path.join(out_dir, "counts"))
-        metrics = read_table(spark, os.path.join(out_dir, "metrics"))
-    return ExperimentResult(counts=counts, curve=curve_df, metrics=metrics)
+        write_results(result, out_dir, fmt)
+        result = read_results(spark, out_dir, fmt, cfg.k)
+    return result

@@ -29,7 +29,19 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fm
     writer.save(path)
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read a table written by :func:`write_table`, optionally in a given column order."""
-    df = spark.read.format(fmt).load(path)
+def read_table(
+    spark: SparkSession,
+    path: str,
+    columns: list[str] | None = None,
+    fmt: str = "parquet",
+    schema: str | None = None,
+) -> DataFrame:
+    """Read a table written by :func:`write_table`, optionally in a given column order.
+
+    Text formats such as JSON need ``schema`` to read NaN and integer types back exactly.
+    """
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.load(path)
     return df.select(*columns) if columns else df

@@ -149,3 +149,26 @@ def test_reranked_pages(spark, small):
 def test_results_roundtrip_matches_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(modeling.results_roundtrip(spark, folder), reference_sql()["results_roundtrip"], folder)
+
+
+@pytest.mark.parametrize("fmt", ["json", "parquet"])
+def test_results_tables_round_trip(spark, tmp_path, fmt):
+    from slaterank.plans.modeling.experiment import ExperimentResult, read_results, write_results
+
+    # Made-up result tables, including a NaN metric.
+    result = ExperimentResult(
+        counts=spark.createDataFrame([("train", 10), ("eval", 3)], "split string, rows long"),
+        curve=spark.createDataFrame([(1, 1.0, 5), (2, 0.25, 5)], "position int, propensity double, impressions long"),
+        metrics=spark.createDataFrame(
+            [("prod_score", 0.5, float("nan"), 2, 0)],
+            "ordering string, ndcg_at_10 double, mrr double, ndcg_searches long, mrr_searches long",
+        ),
+    )
+    path = str(tmp_path / "results")
+    write_results(result, path, fmt)
+    write_results(result, path, fmt)
+    back = read_results(spark, path, fmt).to_dict()
+    assert back["counts"] == {"train": 10, "eval": 3}
+    assert [(p["position"], p["propensity"]) for p in back["propensities"]] == [(1, 1.0), (2, 0.25)]
+    m = back["metrics"]["prod_score"]
+    assert m["ndcg_at_10"] == 0.5 and math.isnan(m["mrr"]) and m["mrr_searches"] == 0
