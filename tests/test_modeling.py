@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from slaterank.operators.ordering import value_ranks
+from slaterank.operators import model as ML
 from slaterank.operators.signals import FEATURE_COLS
 from slaterank.plans import modeling, reference_sql
 from slaterank.plans.modeling.experiment import ExperimentConfig
@@ -172,3 +173,15 @@ def test_results_tables_round_trip(spark, tmp_path, fmt):
     assert [(p["position"], p["propensity"]) for p in back["propensities"]] == [(1, 1.0), (2, 0.25)]
     m = back["metrics"]["prod_score"]
     assert m["ndcg_at_10"] == 0.5 and math.isnan(m["mrr"]) and m["mrr_searches"] == 0
+
+
+def test_experiment_on_odd_rows(spark, odd):
+    # Nulls in outcomes, prices and grades, repeated rows and pages with unknown traffic type.
+    result = modeling.run_experiment(
+        spark, f"{odd}/impressions.parquet", None, ExperimentConfig(model=ML.RerankerParams(max_iter=8, max_depth=4))
+    ).to_dict()
+    assert set(result["metrics"]) == {"prod_score", "item_ctr", "score_plain", "score_ips"}
+    for m in result["metrics"].values():
+        assert 0.0 < m["ndcg_at_10"] <= 1.0 and 0.0 < m["mrr"] <= 1.0
+    log = spark.read.parquet(f"{odd}/impressions.parquet")
+    assert result["counts"] == {"train": log.filter("day < 24").count(), "eval": log.filter("day >= 24").count()}
