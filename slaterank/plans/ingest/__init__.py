@@ -15,7 +15,7 @@ from ...operators import signals as S
 from ...operators.slates import distinct_searches
 from ...sources import IMPRESSION_COLUMNS, read_clean_schema_impressions, table_path
 from ...sources.outputs import output_folder, read_table, write_table
-from ..common import CUT, impressions, searches, train_rows
+from ..common import impressions, searches, train_rows
 
 TRAINING_LOG_COLUMNS = [*IMPRESSION_COLUMNS, "ips_weight", *S.FEATURE_COLS]
 
