@@ -108,7 +108,7 @@ def relevance_grades(
     cutoffs: tuple[int, int] = GRADE_CUTOFFS,
 ) -> DataFrame:
     """``search_id, item_id, rel_rank, grade`` for every candidate of every search."""
-    graded = market_grades(listings, relevance_col, cutoffs)
+    graded = broadcast_if_small(market_grades(listings, relevance_col, cutoffs), LISTING_BROADCAST_ROWS)
     s = distinct_searches(searches).select("search_id", "city_id")
     return s.join(graded, "city_id").select("search_id", "item_id", "rel_rank", "grade")
 
@@ -150,10 +150,12 @@ def select_slate(
         .filter(F.col("position") <= k)
         .drop("_score")
     )
+    top = broadcast_if_small(top, LISTING_BROADCAST_ROWS)
+    side = broadcast_if_small(listings.select("city_id", "item_id", *listing_cols), LISTING_BROADCAST_ROWS)
     exploit = s.filter(~F.col("_explore")).join(top, "city_id").select(*out_cols)
     shuffled = (
         s.filter(F.col("_explore"))
-        .join(listings.select("city_id", "item_id", *listing_cols), "city_id")
+        .join(side, "city_id")
         .withColumn(
             "position",
             F.row_number().over(
