@@ -185,3 +185,21 @@ def test_experiment_on_odd_rows(spark, odd):
         assert 0.0 < m["ndcg_at_10"] <= 1.0 and 0.0 < m["mrr"] <= 1.0
     log = spark.read.parquet(f"{odd}/impressions.parquet")
     assert result["counts"] == {"train": log.filter("day < 24").count(), "eval": log.filter("day >= 24").count()}
+
+
+def test_score_calibration_against_brute_force(spark, small):
+    import numpy as np
+
+    from slaterank.operators import model as model_ops
+
+    cfg = ExperimentConfig()
+    rows = modeling._held_out(spark, small, cfg).filter("clicked is not null")
+    scored = model_ops.score(modeling.load_or_fit(spark, small, True, cfg), rows, "score").toPandas()
+    n = len(scored)
+    r = scored["score"].rank(method="min").astype(int)
+    scored["decile"] = np.ceil(10 * r / n).astype(int)
+    expected = scored.groupby("decile").agg(rows=("score", "size"), mean_score=("score", "mean"), click_rate=("clicked", "mean"))
+    got = modeling.score_calibration(spark, small).toPandas().set_index("decile")
+    assert list(got.index) == list(expected.index)
+    assert (got["rows"] == expected["rows"]).all()
+    assert np.allclose(got["mean_score"], expected["mean_score"]) and np.allclose(got["click_rate"], expected["click_rate"])
