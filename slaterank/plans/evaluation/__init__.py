@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ...functions import flag, safe_ratio
 from ...operators import metrics as M
-from ..common import eval_rows, impressions, with_popularity
+from ...operators import propensity as P
+from ..common import eval_rows, impressions, train_rows, with_popularity
 
 SCORE = "prod_score"
 
@@ -121,3 +122,17 @@ def ndcg_at_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
     """NDCG@k for k = 1..20 of the logged and popularity orderings on held-out days."""
     rows = _held_out_with_popularity(spark, folder)
     return M.ndcg_at_cutoffs(rows, ["prod_score", "item_ctr"], tuple(range(1, 21)))
+
+
+def ips_click_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per held-out explore page that other orderings would get, estimated offline.
+
+    The curve comes from training days. Ranking by shown position
+    reproduces the observed clicks on pages without position gaps (a check
+    of the estimator); the other orderings are counterfactual estimates.
+    """
+    log = _metrics_log(spark, folder)
+    curve = P.fit_propensity_curve(train_rows(log))
+    pages = with_popularity(eval_rows(log).filter(F.col("is_explore")), log)
+    orderings = {"logged": -F.col("position"), "prod_score": F.col("prod_score"), "item_ctr": F.col("item_ctr")}
+    return P.ips_click_estimate(pages, curve, orderings, P.DEFAULT_CLIP)

@@ -217,3 +217,24 @@ def test_metrics_survive_repartitioning(spark, small):
     a = M.compare_orderings(log, ["prod_score"]).first()
     b = M.compare_orderings(log.repartition(7, "item_id"), ["prod_score"]).first()
     assert a == b
+
+
+def test_ips_click_estimate_by_hand(spark):
+    from slaterank.operators.propensity import PropensityCurve, ips_click_estimate
+
+    curve = PropensityCurve(((1, 1.0, 10), (2, 0.5, 10), (3, 0.25, 10)))
+    # Two gap-free pages; page 1 has a click at position 3, page 2 at position 1.
+    rows = [
+        (1, 1, 0, 0, True, 11, 1, 3.0, False, False, 0),
+        (1, 1, 0, 0, True, 12, 2, 2.0, False, False, 0),
+        (1, 1, 0, 0, True, 13, 3, 1.0, True, False, 0),
+        (2, 1, 0, 0, True, 21, 1, 1.0, True, False, 0),
+        (2, 1, 0, 0, True, 22, 2, 2.0, False, False, 0),
+        (2, 1, 0, 0, True, 23, 3, 3.0, False, False, 0),
+    ]
+    pages = spark.createDataFrame(rows, LOG)
+    orderings = {"logged": -F.col("position"), "by_price": F.col("price")}
+    got = {r["ordering"]: (r["pages"], r["estimated_clicks_per_page"]) for r in ips_click_estimate(pages, curve, orderings).collect()}
+    assert got["logged"] == (2, pytest.approx(1.0))
+    # by_price puts the clicked listing first on page 1 (1.0 / 0.25 = 4) and last on page 2 (0.25 / 1).
+    assert got["by_price"] == (2, pytest.approx((4.0 + 0.25) / 2))
