@@ -233,8 +233,10 @@ def test_ips_click_estimate_by_hand(spark):
         (2, 1, 0, 0, True, 23, 3, 3.0, False, False, 0),
     ]
     pages = spark.createDataFrame(rows, LOG)
-    orderings = {"logged": -F.col("position"), "by_price": F.col("price")}
+    orderings = {"logged": -F.col("position"), "by_price": F.col("price"), "cheapest": -F.col("price")}
     got = {r["ordering"]: (r["pages"], r["estimated_clicks_per_page"]) for r in ips_click_estimate(pages, curve, orderings).collect()}
     assert got["logged"] == (2, pytest.approx(1.0))
-    # by_price puts the clicked listing first on page 1 (1.0 / 0.25 = 4) and last on page 2 (0.25 / 1).
-    assert got["by_price"] == (2, pytest.approx((4.0 + 0.25) / 2))
+    # Highest price first keeps page 1's click at rank 3 (0.25 / 0.25) and moves page 2's
+    # from rank 1 to rank 3 (0.25 / 1); cheapest first moves page 1's to rank 1 (1 / 0.25).
+    assert got["by_price"] == (2, pytest.approx((1.0 + 0.25) / 2))
+    assert got["cheapest"] == (2, pytest.approx((4.0 + 1.0) / 2))
