@@ -13,6 +13,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import json
+import os
 import sys
 from collections.abc import Callable, Sequence
 
@@ -52,7 +53,7 @@ def parser() -> argparse.ArgumentParser:
     job = sub.add_parser("job", help="run one job over a folder of tables")
     job.add_argument("name")
     job.add_argument("--tables", required=True, help="folder with impressions/searches/listings.parquet")
-    job.add_argument("--out", required=True, help="where to write the job's result")
+    job.add_argument("--out", required=True, help="folder; the result goes to <out>/<job name>, replacing an earlier run")
     job.add_argument("--format", default="parquet", choices=["parquet", "json", "csv", "orc"])
     return p
 
@@ -72,7 +73,11 @@ def experiment_config(args: argparse.Namespace):
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"slaterank-{args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"slaterank-{args.command}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     if args.command == "experiment":
         from .plans.modeling.experiment import run_experiment
 
@@ -80,7 +85,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(json.dumps(result.to_dict(), default=float, indent=2))
     else:
         out = find_job(args.name)(spark, args.tables)
-        out.write.mode("overwrite").format(args.format).save(args.out)
+        out.write.mode("overwrite").format(args.format).save(os.path.join(args.out, args.name))
     return 0
 
 

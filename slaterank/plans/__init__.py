@@ -14,7 +14,7 @@ from importlib import resources
 
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """``{job name: DuckDB SQL}`` for every job that has a ``.sql`` file."""
     out: dict[str, str] = {}
     for theme in sorted(resources.files(__name__).iterdir(), key=lambda e: e.name):

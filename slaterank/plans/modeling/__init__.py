@@ -1,4 +1,4 @@
-"""Jobs that train, apply and judge the click model, and the whole experiment."""
+"""Jobs that train, apply and evaluate the click model, and the whole experiment."""
 
 from __future__ import annotations
 

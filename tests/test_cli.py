@@ -20,7 +20,7 @@ def test_job_lookup():
 def test_job_writes_its_result(spark, small, tmp_path, capsys):
     out = str(tmp_path / "curve")
     assert cli.main(["job", "position_bias", "--tables", small, "--out", out, "--format", "json"]) == 0
-    assert spark.read.json(out).count() == bias.position_bias(spark, small).count()
+    assert spark.read.json(f"{out}/position_bias").count() == bias.position_bias(spark, small).count()
 
 
 def test_experiment_command(spark, small, tmp_path, capsys):

@@ -2,16 +2,16 @@ import os
 
 from pyspark.sql import functions as F
 
-from slaterank.plans import features, reference_sql
+from slaterank.plans import features, result_sql
 from slaterank.plans.features.incremental import item_count_store, merge_days
 
 from compare import assert_same
 
 
 def test_matches_full_recomputation(spark, odd):
-    assert_same(features.incremental_item_statistics(spark, odd), reference_sql()["incremental_item_statistics"], odd)
+    assert_same(features.incremental_item_statistics(spark, odd), result_sql()["incremental_item_statistics"], odd)
     # A second run merges nothing new and returns the same table.
-    assert_same(features.incremental_item_statistics(spark, odd), reference_sql()["incremental_item_statistics"], odd)
+    assert_same(features.incremental_item_statistics(spark, odd), result_sql()["incremental_item_statistics"], odd)
 
 
 def test_restart_and_any_order(spark, small, tmp_path):

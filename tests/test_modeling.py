@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from slaterank.operators.ordering import value_ranks
 from slaterank.operators import model as ML
 from slaterank.operators.signals import FEATURE_COLS
-from slaterank.plans import modeling, reference_sql
+from slaterank.plans import modeling, result_sql
 from slaterank.plans.modeling.experiment import ExperimentConfig
 
 from compare import assert_same, duck_rows
 
-FEATURES_SQL = reference_sql()["build_features"]
+FEATURES_SQL = result_sql()["build_features"]
 
 
 def _held_out_keys(folder):
@@ -149,7 +149,7 @@ def test_reranked_pages(spark, small):
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_results_roundtrip_matches_sql(spark, request, which):
     folder = request.getfixturevalue(which)
-    assert_same(modeling.results_roundtrip(spark, folder), reference_sql()["results_roundtrip"], folder)
+    assert_same(modeling.results_roundtrip(spark, folder), result_sql()["results_roundtrip"], folder)
 
 
 @pytest.mark.parametrize("fmt", ["json", "parquet"])

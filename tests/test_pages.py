@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slaterank.operators import slates as SL
-from slaterank.plans import pages, reference_sql
+from slaterank.plans import pages, result_sql
 from slaterank.plans.common import listings, searches
 
 from compare import assert_same
@@ -24,7 +24,7 @@ SQL_JOBS = [
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_job_matches_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
-    n = assert_same(getattr(pages, name)(spark, folder), reference_sql()[name], folder)
+    n = assert_same(getattr(pages, name)(spark, folder), result_sql()[name], folder)
     assert n > 0
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from slaterank import streaming as ST
 from slaterank.operators import propensity as P
-from slaterank.plans import reference_sql, streams
+from slaterank.plans import result_sql, streams
 from slaterank.plans.common import impressions, train_rows
 
 from compare import assert_same
@@ -26,10 +26,10 @@ JOBS = [
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_job_matches_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
-    n = assert_same(getattr(streams, name)(spark, folder), reference_sql()[name], folder)
+    n = assert_same(getattr(streams, name)(spark, folder), result_sql()[name], folder)
     assert n > 0
     # Running again continues from the checkpoint and changes nothing.
-    assert_same(getattr(streams, name)(spark, folder), reference_sql()[name], folder)
+    assert_same(getattr(streams, name)(spark, folder), result_sql()[name], folder)
 
 
 def _arrival_files(folder, target, parts=6):
@@ -80,4 +80,4 @@ def test_batched_and_restarted_stream(spark, odd, tmp_path, name):
     result = read(spark, out)
     if name in ("streaming_position_ctr", "streaming_daily_engagement", "streaming_late_arrivals"):
         result = result.orderBy(result.columns[0])
-    assert_same(result, reference_sql()[name], odd)
+    assert_same(result, result_sql()[name], odd)
