@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import flag, smoothed_rate
 
@@ -100,10 +101,19 @@ def history_from_counts(per_second: DataFrame, block_seconds: int = HISTORY_BLOC
     """Prefix sums over per-(user, second) counts ``user_id, ts, n, c``.
 
     Returns ``user_id, ts, prior_rows, prior_clicks`` where the priors cover
-    the user's strictly earlier seconds.
+    the user's strictly earlier seconds. ``ts`` is integer seconds, or a
+    timestamp, which is ordered by its microseconds ("earlier" then means an
+    earlier microsecond).
     """
-    per_second = per_second.withColumn("block", F.floor(F.col("ts") / F.lit(block_seconds)).cast("long"))
-    in_block = Window.partitionBy("user_id", "block").orderBy("ts").rangeBetween(
+    ts_type = per_second.schema["ts"].dataType
+    if isinstance(ts_type, (T.TimestampType, T.TimestampNTZType)):
+        t, unit = F.unix_micros(F.col("ts").cast("timestamp")), 1_000_000
+    else:
+        t, unit = F.col("ts").cast("long"), 1
+    per_second = per_second.withColumn("_t", t).withColumn(
+        "block", F.floor(F.col("_t") / F.lit(block_seconds * unit)).cast("long")
+    )
+    in_block = Window.partitionBy("user_id", "block").orderBy("_t").rangeBetween(
         Window.unboundedPreceding, -1
     )
     per_second = per_second.withColumns(
@@ -142,8 +152,9 @@ def user_prior_ctr_table(log: DataFrame, block_seconds: int = HISTORY_BLOCK_SECO
 def with_user_history(log: DataFrame, block_seconds: int = HISTORY_BLOCK_SECONDS) -> DataFrame:
     """Attach ``user_prior_ctr = (earlier clicks + 1) / (earlier rows + 20)``.
 
-    "Earlier" means the same user's rows with ``ts <= ts - 1`` in ``log``;
-    with no such rows the value is the prior, 0.05. ``ts`` must not be null.
+    "Earlier" means the same user's rows with ``ts <= ts - 1`` in ``log``
+    (integer seconds; a timestamp ``ts`` is compared by microsecond); with no
+    such rows the value is the prior, 0.05. ``ts`` must not be null.
     """
     table = user_prior_ctr_table(log, block_seconds)
     return log.drop("user_prior_ctr").join(table, ["user_id", "ts"], "left")

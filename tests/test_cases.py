@@ -240,3 +240,11 @@ def test_ips_click_estimate_by_hand(spark):
     # from rank 1 to rank 3 (0.25 / 1); cheapest first moves page 1's to rank 1 (1 / 0.25).
     assert got["by_price"] == (2, pytest.approx((1.0 + 0.25) / 2))
     assert got["cheapest"] == (2, pytest.approx((4.0 + 1.0) / 2))
+
+
+def test_user_history_accepts_timestamps(spark):
+    log = spark.createDataFrame(_feature_rows(), LOG)
+    as_seconds = {(r["search_id"], r["item_id"]): r["user_prior_ctr"] for r in S.with_user_history(log).collect()}
+    stamped = log.withColumn("ts", F.timestamp_seconds("ts"))
+    as_stamps = {(r["search_id"], r["item_id"]): r["user_prior_ctr"] for r in S.with_user_history(stamped).collect()}
+    assert as_stamps == as_seconds
