@@ -136,3 +136,22 @@ def ips_click_estimate(spark: SparkSession, folder: str) -> DataFrame:
     pages = with_popularity(eval_rows(log).filter(F.col("is_explore")), log)
     orderings = {"logged": -F.col("position"), "prod_score": F.col("prod_score"), "item_ctr": F.col("item_ctr")}
     return P.ips_click_estimate(pages, curve, orderings, P.DEFAULT_CLIP)
+
+
+def market_page_depth(spark: SparkSession, folder: str, page_size: int = 20, deep_after: int = 10) -> DataFrame:
+    """Per market: pages, pages shorter than 20, mean depth, and how deep clicks go."""
+    log = impressions(spark, folder)
+    per_page = log.groupBy("city_id", "search_id").agg(
+        F.max("position").alias("depth"),
+        F.sum(flag("clicked")).alias("clicks"),
+        F.max(F.when(F.col("clicked"), F.col("position"))).alias("deepest"),
+        F.sum(flag(F.col("clicked") & (F.col("position") > deep_after))).alias("deep"),
+    )
+    return per_page.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.sum(flag(F.col("depth") < page_size)).cast("long").alias("short_pages"),
+        F.avg("depth").alias("mean_page_depth"),
+        F.sum("clicks").cast("long").alias("clicks"),
+        F.max("deepest").alias("deepest_click"),
+        safe_ratio(F.sum("deep"), F.sum("clicks")).alias("deep_click_share"),
+    )

@@ -10,6 +10,25 @@ from ...operators import signals as S
 from ...operators.split import split_counts
 from ...sources import IMPRESSION_COLUMNS
 from ..common import CUT, impressions, listings, train_rows
+from .incremental import incremental_item_statistics
+
+__all__ = [
+    "build_features",
+    "cold_item_share",
+    "feature_drift_by_split",
+    "featured_log",
+    "impression_log",
+    "incremental_item_statistics",
+    "item_cold_start",
+    "item_statistics",
+    "price_rank",
+    "price_ratio",
+    "serving_user_features",
+    "temporal_split",
+    "top_items_by_market",
+    "user_prior_ctr",
+    "user_skew_report",
+]
 
 FEATURE_OUTPUT = ["search_id", "user_id", "item_id", "day", *S.FEATURE_COLS]
 
@@ -149,4 +168,35 @@ def serving_user_features(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-from .incremental import incremental_item_statistics
+
+def user_skew_report(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
+    """The heaviest users by rows, with their distinct seconds and largest day block.
+
+    ``largest_block_seconds`` is the most distinct seconds a user has in one
+    day: the row count of the biggest window partition of the user-history
+    prefix sums, which is what bounds per-task work there.
+    """
+    log = impressions(spark, folder, "build_features")
+    per_second = log.groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("n"))
+    per_block = per_second.groupBy(
+        "user_id", F.floor(F.col("ts") / F.lit(S.HISTORY_BLOCK_SECONDS)).alias("block")
+    ).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("seconds"))
+    per_user = per_block.groupBy("user_id").agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum("seconds").cast("long").alias("seconds"),
+        F.count(F.lit(1)).alias("days"),
+        F.max("seconds").cast("long").alias("largest_block_seconds"),
+    )
+    total = per_user.agg(F.sum("rows")).scalar()
+    leaders = per_user.orderBy(F.col("rows").desc(), F.col("user_id").asc()).limit(top)
+    # The leaders are at most ``top`` rows, so this window is tiny.
+    rank = F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("user_id").asc()))
+    return leaders.select(
+        rank.alias("user_rank"),
+        "user_id",
+        "rows",
+        (F.col("rows") / total).alias("share"),
+        "seconds",
+        "days",
+        "largest_block_seconds",
+    )

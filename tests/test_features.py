@@ -17,6 +17,7 @@ JOBS = [
     "cold_item_share",
     "top_items_by_market",
     "serving_user_features",
+    "user_skew_report",
 ]
 
 
