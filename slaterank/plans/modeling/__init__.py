@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from ...functions import flag
 from ...operators import metrics as M
@@ -58,10 +59,18 @@ def fit_and_save(spark: SparkSession, folder: str, weighted: bool, cfg: Experime
 def load_or_fit(spark: SparkSession, folder: str, weighted: bool, cfg: ExperimentConfig = ExperimentConfig()) -> PipelineModel:
     """The saved click model for ``folder``, fitted and saved first if missing."""
     path = _model_path(spark, folder, weighted, cfg)
-    try:
+    if _saved(spark, path):
         return PipelineModel.load(path)
-    except Exception:
-        return fit_and_save(spark, folder, weighted, cfg)[0]
+    return fit_and_save(spark, folder, weighted, cfg)[0]
+
+
+def _saved(spark: SparkSession, path: str) -> bool:
+    """Whether a saved pipeline (its metadata) exists at ``path``."""
+    try:
+        spark.read.text(os.path.join(path, "metadata")).limit(1).collect()
+    except AnalysisException:
+        return False
+    return True
 
 
 def _importances(spark: SparkSession, model: PipelineModel, rows: int) -> DataFrame:
