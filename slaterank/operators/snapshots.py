@@ -1,16 +1,18 @@
 """Keyed tables updated by upserts, with a ledger so no update is applied twice.
 
 Plain Parquet has no MERGE, so each upsert writes the next numbered
-snapshot of the table and then records, in a small ledger, which update
-(a day, a micro-batch id) produced it. The ledger row is written last and is
+snapshot of the table and then records, in a small ledger, which updates
+(days, micro-batch ids) it contains. The ledger entry is written last and is
 the commit: a run stopped between the two writes leaves an uncommitted
-snapshot that the next run overwrites. Readers always take the newest
-committed snapshot. Older snapshots are kept as history.
+snapshot that the next run overwrites. Each ledger entry holds the whole
+ledger, so readers open only the newest one. Older snapshots and ledger
+entries are kept as history.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +30,21 @@ class SnapshotTable:
         self.schema = schema
 
     def _ledger(self) -> list[tuple[int, int]]:
+        """``(version, label)`` of every committed update, from the newest ledger entry.
+
+        Each commit writes the whole (small) ledger under its version, so only
+        the newest entry is read; older ones are found by listing, not reading.
+        """
+        root = os.path.join(self.path, "ledger")
         try:
-            rows = self.spark.read.parquet(os.path.join(self.path, "ledger")).select("version", "label").collect()
+            files = self.spark.read.parquet(root).inputFiles()
         except AnalysisException:
             return []
-        return sorted((int(r["version"]), int(r["label"])) for r in rows)
+        versions = [int(m.group(1)) for f in files for m in [re.search(r"version=(\d+)", f)] if m]
+        if not versions:
+            return []
+        newest = self.spark.read.parquet(os.path.join(root, f"version={max(versions)}"))
+        return sorted((int(r["applied_in"]), int(r["label"])) for r in newest.collect())
 
     def applied(self) -> set[int]:
         """Labels of the committed updates."""
@@ -77,6 +89,7 @@ class SnapshotTable:
                 out.append(F.when(F.col("_hit").isNotNull(), new).otherwise(F.col(c)).alias(c))
         result = merged.select(*self.keys, *out)
         result.write.mode("overwrite").parquet(os.path.join(self.path, "snapshots", f"version={v}"))
-        ledger_row = self.spark.createDataFrame([(int(label),)], "label long")
-        ledger_row.write.mode("overwrite").parquet(os.path.join(self.path, "ledger", f"version={v}"))
+        entries = [(int(version), int(lab)) for version, lab in ledger] + [(v, int(label))]
+        ledger_rows = self.spark.createDataFrame(entries, "applied_in long, label long").coalesce(1)
+        ledger_rows.write.mode("overwrite").parquet(os.path.join(self.path, "ledger", f"version={v}"))
         return True
