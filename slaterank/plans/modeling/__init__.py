@@ -114,6 +114,18 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return M.compare_orderings(scored, ["prod_score", "item_ctr", "score_plain", "score_ips"], cfg.k)
 
 
+def reranker_by_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """NDCG@10 and MRR of the four orderings on held-out explore and exploit pages separately."""
+    cfg = ExperimentConfig()
+    ips = load_or_fit(spark, folder, True, cfg)
+    plain = load_or_fit(spark, folder, False, cfg)
+    featured = _featured(spark, folder, cfg)
+    held_out = ML.scoring_rows(featured.filter((F.col("day") >= cfg.cut) & F.col("is_explore").isNotNull()))
+    scored = ML.score(plain, ML.score(ips, held_out, "score_ips"), "score_plain")
+    orderings = ["prod_score", "item_ctr", "score_plain", "score_ips"]
+    return M.compare_orderings(scored, orderings, cfg.k, group_cols=("is_explore",))
+
+
 def weighted_reranker_ndcg(spark: SparkSession, folder: str) -> DataFrame:
     """NDCG@10 on held-out days of the IPS-weighted click model's scores."""
     cfg = ExperimentConfig()
@@ -224,6 +236,7 @@ __all__ = [
     "model_comparison",
     "ranking_experiment",
     "reranked_pages",
+    "reranker_by_traffic",
     "results_roundtrip",
     "run_experiment",
     "score_calibration",

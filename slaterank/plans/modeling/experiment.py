@@ -29,7 +29,7 @@ from ...sources.outputs import read_table, write_table
 
 # Columns the experiment keeps after features are built.
 EXPERIMENT_COLUMNS = [
-    "search_id", "item_id", "day", "grade", "prod_score", "clicked", "ips_weight", *S.FEATURE_COLS,
+    "search_id", "item_id", "day", "is_explore", "grade", "prod_score", "clicked", "ips_weight", *S.FEATURE_COLS,
 ]
 
 

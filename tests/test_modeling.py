@@ -203,3 +203,14 @@ def test_score_calibration_against_brute_force(spark, small):
     assert list(got.index) == list(expected.index)
     assert (got["rows"] == expected["rows"]).all()
     assert np.allclose(got["mean_score"], expected["mean_score"]) and np.allclose(got["click_rate"], expected["click_rate"])
+
+
+def test_reranker_by_traffic(spark, small):
+    rows = modeling.reranker_by_traffic(spark, small).collect()
+    assert {(r["is_explore"], r["ordering"]) for r in rows} == {
+        (e, o) for e in (True, False) for o in ("prod_score", "item_ctr", "score_plain", "score_ips")
+    }
+    for e in (True, False):
+        mine = [r for r in rows if r["is_explore"] == e]
+        assert len({r["ndcg_searches"] for r in mine}) == 1
+        assert all(0.0 < r["ndcg_at_10"] <= 1.0 for r in mine if r["ordering"].startswith("score"))
