@@ -28,6 +28,8 @@ class SnapshotTable:
         self.path = path
         self.keys = list(keys)
         self.schema = schema
+        # Ledger as of this handle's last read or commit; a table has one writer at a time.
+        self._known: list[tuple[int, int]] | None = None
 
     def _ledger(self) -> list[tuple[int, int]]:
         """``(version, label)`` of every committed update, from the newest ledger entry.
@@ -35,6 +37,8 @@ class SnapshotTable:
         Each commit writes the whole (small) ledger under its version, so only
         the newest entry is read; older ones are found by listing, not reading.
         """
+        if self._known is not None:
+            return self._known
         root = os.path.join(self.path, "ledger")
         try:
             files = self.spark.read.parquet(root).inputFiles()
@@ -44,7 +48,8 @@ class SnapshotTable:
         if not versions:
             return []
         newest = self.spark.read.parquet(os.path.join(root, f"version={max(versions)}"))
-        return sorted((int(r["applied_in"]), int(r["label"])) for r in newest.collect())
+        self._known = sorted((int(r["applied_in"]), int(r["label"])) for r in newest.collect())
+        return self._known
 
     def applied(self) -> set[int]:
         """Labels of the committed updates."""
@@ -92,4 +97,5 @@ class SnapshotTable:
         entries = [(int(version), int(lab)) for version, lab in ledger] + [(v, int(label))]
         ledger_rows = self.spark.createDataFrame(entries, "applied_in long, label long").coalesce(1)
         ledger_rows.write.mode("overwrite").parquet(os.path.join(self.path, "ledger", f"version={v}"))
+        self._known = sorted(entries)
         return True
