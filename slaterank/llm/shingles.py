@@ -57,7 +57,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _hashed_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of UTF-8 text, A-Z as a-z, and where each starts."""
     codes = np.frombuffer(data, dtype=np.uint8)
     visible = _IS_VISIBLE[codes]
@@ -76,7 +76,7 @@ def _words_of_each(texts: pd.Series) -> Iterator[np.ndarray]:
     waiting: list[bytes] = []
 
     def hashed() -> Iterator[np.ndarray]:
-        words, starts = _hashed_words(b" ".join(waiting))
+        words, starts = hashed_words(b" ".join(waiting))
         yield from np.split(words, np.searchsorted(starts, np.cumsum([len(data) + 1 for data in waiting]))[:-1])
         waiting.clear()
 
@@ -97,7 +97,7 @@ def _words_of_each(texts: pd.Series) -> Iterator[np.ndarray]:
         while at < len(data):
             blank = _BLANK.search(data, at + BUFFER)
             end = blank.start() if blank else len(data)
-            parts.append(_hashed_words(data[at:end])[0])
+            parts.append(hashed_words(data[at:end])[0])
             at = end
         yield np.concatenate(parts)
     if waiting:
