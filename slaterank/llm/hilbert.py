@@ -139,7 +139,7 @@ def shard_by_curve(
             (F.col("_rows_before") + F.col("_rows_inside")).alias("_place"),
         )
     )
-    firsts = cut.groupBy(F.col("shard").alias("_shard")).agg(F.min("_place").alias("_first"))
+    firsts = stored.write(cut.groupBy(F.col("shard").alias("_shard")).agg(F.min("_place").alias("_first")))
     return cut.join(firsts, F.col("shard") == F.col("_shard")).select(
         "doc_id", "size", "text_crc32", "curve", "shard", (F.col("_place") - F.col("_first")).cast("long").alias("slot")
     )

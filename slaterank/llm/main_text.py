@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import read_corpus
+from .storage import Stored, read_corpus
 
 BLOCK_PAGES = 400
 TEMPLATE_PAGES = 5
@@ -220,10 +220,11 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit(""))
     named = pages.select("page_id", "url", "html", host.alias("host"))
-    blocks = named.groupBy("host").agg(F.ceil(F.count("*") / BLOCK_PAGES).alias("blocks"))
-    cut = named.join(blocks, "host").withColumn("block", F.pmod(F.xxhash64("page_id"), "blocks"))
+    large = named.groupBy("host").agg(F.ceil(F.count("*") / BLOCK_PAGES).alias("blocks")).where("blocks > 1")
+    cut = named.join(Stored(pages.sparkSession, "pages").write(large), "host", "left")
+    block = F.pmod(F.xxhash64("page_id"), F.coalesce("blocks", F.lit(1)))
     schema = f"page_id {dict(pages.dtypes)['page_id']}, url string, text string"
-    return cut.groupBy("host", "block").applyInPandas(extract, schema)
+    return cut.groupBy(F.xxhash64("host", block)).applyInPandas(extract, schema)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

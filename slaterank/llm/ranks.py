@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .storage import Stored
+
 BLOCK_ROWS = 100_000
 
 
@@ -16,12 +18,14 @@ def running_totals(
     Rows of a group are ordered by a hash of ``key``, then ``key``. A group is
     cut into blocks of about ``block_rows`` rows along that order, so that a
     group with a third of all rows is spread over many tasks; only one total
-    per block is summed across blocks. ``df`` is read three times: pass a
-    stored table.
+    per block is summed across blocks. Counts and totals are stored first, so
+    that Spark knows their size and joins them without moving the large side if
+    it can. ``df`` is read three times: pass a stored table.
     """
+    stored = Stored(df.sparkSession, "ranks")
     place = F.shiftrightunsigned(F.xxhash64(key), 32)
-    blocks = df.groupBy(group).agg(F.ceil(F.count("*") / F.lit(block_rows)).alias("_blocks"))
-    cut = df.join(blocks.withColumnRenamed(group, "_group"), F.col(group).eqNullSafe(F.col("_group"))).withColumn(
+    blocks = df.groupBy(F.col(group).alias("_group")).agg(F.ceil(F.count("*") / F.lit(block_rows)).alias("_blocks"))
+    cut = df.join(stored.write(blocks), F.col(group).eqNullSafe(F.col("_group"))).withColumn(
         "_block", F.shiftright(place * F.col("_blocks"), 32)
     )
     sums = {f"_{name}": F.sum(column) for name, column in amounts.items()}
@@ -35,7 +39,7 @@ def running_totals(
     inside = Window.partitionBy("_group", "_block").orderBy(place, key).rowsBetween(Window.unboundedPreceding, -1)
     return (
         cut.withColumns({name: F.coalesce(F.sum(column).over(inside), F.lit(0)) for name, column in amounts.items()})
-        .join(offsets, F.col("_group").eqNullSafe(F.col("_of")) & (F.col("_block") == F.col("_at")))
+        .join(stored.write(offsets), F.col("_group").eqNullSafe(F.col("_of")) & (F.col("_block") == F.col("_at")))
         .withColumns({name: F.col(name) + F.col(f"_{name}") for name in amounts})
         .drop("_group", "_of", "_block", "_at", "_blocks", *sums)
     )
