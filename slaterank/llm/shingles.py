@@ -20,7 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import compress, groupby, islice
 from math import comb
 
 import numpy as np
@@ -35,6 +35,7 @@ WORDS = 5
 PERCENT = 80
 SLOTS = 1 << 18
 LIST_PAIRS = 8
+LONG_LIST = 4096
 LARGEST_SMALL = 64
 SHORT_BYTES = 4096
 PAIR_COST = 16
@@ -130,6 +131,8 @@ def _bits(shingles: np.ndarray) -> bytes:
 
 def _may_link(a: bytes, size_a: int, b: bytes, size_b: int) -> bool:
     """False only if the sets surely differ in too many shingles."""
+    if 100 * min(size_a, size_b) < PERCENT * max(size_a, size_b):
+        return False
     x, y = sorted((np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)), key=len)
     differing = np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)))).sum()
     return int(differing) * (100 + PERCENT) <= (size_a + size_b) * (100 - PERCENT)
@@ -207,27 +210,25 @@ def _keys(common, boundary: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd
 def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Sets that meet under a key, from rows sorted by key and set.
 
-    Up to ``LIST_PAIRS`` sets give all their pairs. A longer list is kept
-    together by linking all to its first set (``list`` is true), whatever their
-    likeness, so rows grow with the list's length only.
+    Up to ``LIST_PAIRS`` sets give all their pairs ``a, b``. A longer list is
+    passed on as it is, with its ``key`` and one set per row in ``a``, so rows
+    grow with its length only.
     """
     held = pd.DataFrame({"key": [], "set_id": [], "size": []}, dtype=np.int64)
     long_key = None
 
-    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    def found(rows: pd.DataFrame) -> pd.DataFrame:
         key, owner, size = (rows[c].to_numpy(dtype=np.int64) for c in ("key", "set_id", "size"))
         starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
         lengths = np.diff(np.r_[starts, len(key)])
         long = np.repeat((lengths > LIST_PAIRS) | (key[starts] == long_key if long_key is not None else False), lengths)
-        first = np.repeat(starts, lengths)
-        i = np.flatnonzero(long & (first != np.arange(len(key))))
-        found = [(owner[first[i]], owner[i], np.ones(len(i), dtype=bool))]
-        for step in range(1, LIST_PAIRS):
-            i = np.flatnonzero((key[:-step] == key[step:]) & ~long[step:]) if step < len(key) else np.empty(0, dtype=np.int64)
+        pairs = []
+        for step in range(1, min(LIST_PAIRS, len(key))):
+            i = np.flatnonzero((key[:-step] == key[step:]) & ~long[step:])
             near = 100 * np.minimum(size[i], size[i + step]) >= PERCENT * np.maximum(size[i], size[i + step])
-            found.append((owner[i[near]], owner[i[near] + step], np.zeros(near.sum(), dtype=bool)))
-        a, b, lists = map(np.concatenate, zip(*found))
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "list": lists}).drop_duplicates()
+            pairs.append(pd.DataFrame({"key": pd.NA, "a": owner[i[near]], "b": owner[i[near] + step]}, dtype="Int64"))
+        lists = pd.DataFrame({"key": key[long], "a": owner[long], "b": pd.NA}, dtype="Int64")
+        return pd.concat([*pairs, lists]).drop_duplicates()
 
     for batch in batches:
         rows = pd.concat([held, batch], ignore_index=True)
@@ -236,12 +237,35 @@ def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if last.sum() <= LIST_PAIRS and rows["key"].iloc[-1] != long_key:
             held, rows = rows[last], rows[~last]
             if len(rows):
-                yield pairs(rows)
+                yield found(rows)
             continue
-        yield pairs(rows)
-        held, long_key = rows[last].head(1), rows["key"].iloc[-1]
+        yield found(rows)
+        held, long_key = rows[last].tail(1), rows["key"].iloc[-1]
     if len(held):
-        yield pairs(held)
+        yield found(held)
+
+
+def _kept_together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links ``a, b`` that join the sets of a list as far as their bits say that they may link, from rows sorted by key.
+
+    Sets beyond the first ``LONG_LIST`` aren't told apart here.
+    """
+    rows = (row for batch in batches for row in zip(batch["key"], batch["a"], batch["size"], batch["bits"]))
+    for _, group in groupby(rows, key=lambda row: row[0]):
+        outside = list(islice(group, LONG_LIST))
+        links = [(outside[0][1], row[1]) for row in group]
+        if links:
+            links += [(outside[0][1], row[1]) for row in outside[1:]]
+            outside = []
+        while outside:
+            reached = [outside.pop()]
+            while reached and outside:
+                _, one, size, bits = reached.pop()
+                near = [_may_link(bits, size, row[3], row[2]) for row in outside]
+                reached += compress(outside, near)
+                links += [(one, row[1]) for row in compress(outside, near)]
+                outside = [row for row, is_near in zip(outside, near) if not is_near]
+        yield pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
 def clusters(sets: list[np.ndarray]) -> np.ndarray:
@@ -290,24 +314,26 @@ def _with_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.drop(columns="text").assign(shingles=short)
 
 
-def _compared(members: DataFrame) -> DataFrame:
-    sets = members.select("group", "set_id", "shingles").repartition("group").sortWithinPartitions("group")
-    return sets.mapInPandas(_linked, "a long, b long")
-
-
-def _links(members: DataFrame, stored: Stored) -> DataFrame:
+def _links(members: DataFrame, texts: DataFrame, stored: Stored) -> DataFrame:
     """Links between the sets of each ``near`` group, enough to tell its components.
 
-    Groups of over ``BLOCK_SHINGLES`` shingles are cut into blocks. After each
-    block by itself, a few sets of each block's largest component are compared
-    to join these across blocks. Then every set outside its group's
-    largest component is compared with all blocks, which leaves no pair of
-    different components untried.
+    ``members`` has ``near, set_id, size`` and the ``doc_id`` of a text with
+    that set. Groups of over ``BLOCK_SHINGLES`` shingles are cut into blocks.
+    After each block by itself, a few sets of each block's largest component
+    are compared to join these across blocks. Then every set outside its
+    group's largest component is compared with all blocks, which leaves no pair
+    of different components untried.
     """
     totals = members.groupBy("near").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
-    cut = members.join(totals, "near").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
-    links = stored.write(_compared(cut.withColumn("group", F.xxhash64("near", "block"))))
-    split = stored.write(cut.where("blocks > 1"))
+    cut = stored.write(members.join(totals, "near").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks")))
+
+    def compared(rows: DataFrame, *group: str) -> DataFrame:
+        grouped = rows.select(F.xxhash64(*group).alias("group"), "set_id", "doc_id").join(texts, "doc_id").drop("doc_id")
+        sets = grouped.mapInPandas(_with_shingles, "group long, set_id long, shingles binary")
+        return stored.write(sets.repartition("group").sortWithinPartitions("group").mapInPandas(_linked, "a long, b long"))
+
+    links = compared(cut, "near", "block")
+    split = cut.where("blocks > 1")
     if split.isEmpty():
         return links
 
@@ -319,18 +345,16 @@ def _links(members: DataFrame, stored: Stored) -> DataFrame:
     main = now.groupBy("near", "block", "component").count().groupBy("near", "block")
     main = main.agg(F.max_by("component", "count").alias("component"), F.max("count").alias("n"))
     few = now.join(main, ["near", "block", "component"]).where(F.pmod(F.xxhash64(F.lit(1), "set_id"), "n") < BRIDGES)
-    links = stored.write(links.union(_compared(few.withColumn("group", F.col("near")))))
+    links = links.union(compared(few, "near"))
     now = stored.write(labelled())
     main = now.groupBy("near", "component").count().groupBy("near").agg(F.max_by("component", "count").alias("main"))
     outside = now.join(main, "near").where("component != main")
     chunks = outside.groupBy("near").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("chunks"))
     tried = outside.join(chunks, "near").withColumn("chunk", F.pmod(F.xxhash64(F.lit(2), "set_id"), "chunks"))
-    everywhere = tried.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    all_blocks = now.join(chunks, "near").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    both = everywhere.select("near", "chunk", "block", "set_id", "shingles").union(
-        all_blocks.select("near", "chunk", "block", "set_id", "shingles")
-    )
-    return stored.write(links.union(_compared(both.withColumn("group", F.xxhash64("near", "chunk", "block")))))
+    tried = tried.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    every = now.join(chunks, "near").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    columns = ["near", "chunk", "block", "set_id", "doc_id"]
+    return links.union(compared(tried.select(columns).union(every.select(columns)), "near", "chunk", "block"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -360,21 +384,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     boundary = _boundary(costs.toPandas().set_index("size").reindex(range(LARGEST_SMALL + 1), fill_value=0.0).reset_index())
     keys = over(texts, _keys, "key long, set_id long, size int", boundary)
     met = stored.write(
-        keys.repartition("key").sortWithinPartitions("key", "set_id").mapInPandas(_met, "a long, b long, list boolean").distinct()
+        keys.repartition("key").sortWithinPartitions("key", "set_id").mapInPandas(_met, "key long, a long, b long").distinct()
     )
 
-    sets = profiles.where("size > 3").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bits").alias("bits"))
+    sets = profiles.where("size > 3").groupBy("set_id").agg(*[F.min_by(c, "doc_id").alias(c) for c in ("doc_id", "size", "bits")])
+    sets = stored.write(sets)
     may_link = F.udf(_may_link, "boolean", useArrow=True)
     pairs = (
-        met.where("NOT list")
+        met.where("key IS NULL")
         .join(sets.select(F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("bits").alias("bits_a")), "a")
         .join(sets.select(F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("bits").alias("bits_b")), "b")
         .where(may_link("bits_a", "size_a", "bits_b", "size_b"))
     )
-    near = components(pairs.select("a", "b").union(met.where("list").select("a", "b"))).toDF("set_id", "near")
-    members = near.join(sets.select("set_id", "doc_id", "size"), "set_id").join(texts, "doc_id").select("near", "set_id", "size", "text")
-    members = stored.write(members.mapInPandas(_with_shingles, "near long, set_id long, size long, shingles binary"))
-    linked = components(_links(members, stored)).toDF("set_id", "component")
+    lists = met.where("key IS NOT NULL").select("key", "a").join(sets.withColumnRenamed("set_id", "a"), "a")
+    lists = lists.select("key", "a", "size", "bits").repartition("key").sortWithinPartitions("key")
+    near = components(pairs.select("a", "b").union(lists.mapInPandas(_kept_together, "a long, b long"))).toDF("set_id", "near")
+    members = near.join(sets.drop("bits"), "set_id")
+    linked = components(_links(members, texts, stored)).toDF("set_id", "component")
 
     named = profiles.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     first = named.groupBy("component").agg(F.min("doc_id").alias("_first"))
