@@ -142,12 +142,16 @@ def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A row per document, then rows with the number of shingles per slot."""
     counts = np.zeros(SLOTS, dtype=np.int64)
     for batch in batches:
+        if batch.empty:
+            continue
         rows = []
         for doc_id, shingles in zip(batch["doc_id"], shingle_sets(batch["text"])):
             np.add.at(counts, (shingles % np.uint64(SLOTS)).astype(np.int64), 1)
             set_id = int(_mixed(_mixed(shingles + _BASE).sum(keepdims=True))[0].astype(np.int64)) if len(shingles) else None
             rows.append((doc_id, set_id, len(shingles), _bits(shingles) if len(shingles) else None))
-        yield pd.DataFrame(rows, columns=["doc_id", "set_id", "size", "bits"]).astype({"set_id": "Int64"}).assign(slot=None)
+        doc_ids, set_ids, sizes, bits = zip(*rows)
+        columns = {"doc_id": doc_ids, "set_id": pd.array(set_ids, dtype="Int64"), "size": sizes, "bits": bits, "slot": None}
+        yield pd.DataFrame(columns)
     used = np.flatnonzero(counts)
     yield pd.DataFrame({"doc_id": None, "set_id": None, "size": counts[used], "bits": None, "slot": used})
 
