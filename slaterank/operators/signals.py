@@ -116,7 +116,8 @@ def history_from_counts(per_second: DataFrame, block_seconds: int = HISTORY_BLOC
     in_block = Window.partitionBy("user_id", "block").orderBy("_t").rangeBetween(
         Window.unboundedPreceding, -1
     )
-    per_second = per_second.withColumns(
+    # Rows without a time join nothing; leaving them out here lets both uses below share one exchange.
+    per_second = per_second.where("user_id IS NOT NULL AND block IS NOT NULL").withColumns(
         {
             "n_in_block": F.coalesce(F.sum("n").over(in_block), F.lit(0)),
             "c_in_block": F.coalesce(F.sum("c").over(in_block), F.lit(0)),

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import flag, logistic, seeded_bucket, seeded_unit
-from .sizing import broadcast_if_small
 
 DEFAULT_K = 20
 DEFAULT_SEED = 7
@@ -28,8 +27,6 @@ GRADE_CUTOFFS = (3, 10)
 # P(book | clicked) = logistic(relevance - 2.2).
 CLICK_COEF = (1.5, -1.2)
 BOOK_COEF = (1.0, -2.2)
-# Listings sides up to this many rows are broadcast to the candidate join.
-LISTING_BROADCAST_ROWS = 2_000_000
 
 
 def assign_traffic(
@@ -61,14 +58,13 @@ def candidates(
     searches: DataFrame,
     listings: DataFrame,
     listing_cols: tuple[str, ...] = ("item_id", "price", "quality"),
-    broadcast_rows: int | None = LISTING_BROADCAST_ROWS,
 ) -> DataFrame:
     """Every listing of each search's market: ``search_id, user_id, city_id, <listing_cols>``.
 
     The join is inner, so a search in a market without listings yields nothing.
     """
     s = distinct_searches(searches).select("search_id", "user_id", "city_id")
-    side = broadcast_if_small(listings.select("city_id", *listing_cols), broadcast_rows)
+    side = listings.select("city_id", *listing_cols)
     return s.join(side, "city_id", "inner").select("search_id", "user_id", "city_id", *listing_cols)
 
 
@@ -108,7 +104,7 @@ def relevance_grades(
     cutoffs: tuple[int, int] = GRADE_CUTOFFS,
 ) -> DataFrame:
     """``search_id, item_id, rel_rank, grade`` for every candidate of every search."""
-    graded = broadcast_if_small(market_grades(listings, relevance_col, cutoffs), LISTING_BROADCAST_ROWS)
+    graded = market_grades(listings, relevance_col, cutoffs)
     s = distinct_searches(searches).select("search_id", "city_id")
     return s.join(graded, "city_id").select("search_id", "item_id", "rel_rank", "grade")
 
@@ -150,8 +146,7 @@ def select_slate(
         .filter(F.col("position") <= k)
         .drop("_score")
     )
-    top = broadcast_if_small(top, LISTING_BROADCAST_ROWS)
-    side = broadcast_if_small(listings.select("city_id", "item_id", *listing_cols), LISTING_BROADCAST_ROWS)
+    side = listings.select("city_id", "item_id", *listing_cols)
     exploit = s.filter(~F.col("_explore")).join(top, "city_id").select(*out_cols)
     shuffled = (
         s.filter(F.col("_explore"))

@@ -10,7 +10,8 @@ WITH per_pos AS (
 ), est AS (
     SELECT p.position, p.impressions, p.known, p.clicks,
            CASE WHEN f.ctr_1 IS NULL OR f.ctr_1 = 0 THEN NULL ELSE p.ctr / f.ctr_1 END AS propensity,
-           CASE WHEN p.ctr > 0 AND f.ctr_1 > 0
+           CASE WHEN p.position = 1 AND f.ctr_1 > 0 THEN 0.0
+                WHEN p.ctr > 0 AND f.ctr_1 > 0
                 THEN (p.ctr / f.ctr_1) * sqrt((1 - p.ctr) / (p.ctr * p.known) + (1 - f.ctr_1) / (f.ctr_1 * f.known_1))
            END AS std_error
     FROM per_pos p LEFT JOIN first_pos f ON true

@@ -15,7 +15,8 @@ CUT = train_cut(DAYS, TRAIN_FRAC)
 
 
 def impressions(spark: SparkSession, folder: str, stage: str | None = None) -> DataFrame:
-    return read_impressions(spark, table_path(folder, "impressions"), stage)
+    score = "prod_score" if stage == "metrics" else None
+    return read_impressions(spark, table_path(folder, "impressions"), stage, score)
 
 
 def searches(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ WITH per_pos AS (
            CASE o.ordering WHEN 'logged' THEN -i.position
                            WHEN 'prod_score' THEN i.prod_score
                            ELSE coalesce(s.item_ctr, 0.05) END AS score
-    FROM impressions i
+    FROM (SELECT DISTINCT * FROM impressions) i
     LEFT JOIN stats s ON s.item_id = i.item_id
     CROSS JOIN (SELECT unnest(['logged', 'prod_score', 'item_ctr']) AS ordering) o
     WHERE i.day >= 24 AND i.is_explore
@@ -24,7 +24,7 @@ WITH per_pos AS (
 ), per_page AS (
     SELECT k.ordering, k.search_id,
            sum(CASE WHEN k.clicked
-                    THEN coalesce(cr.propensity, 1.0) / greatest(coalesce(cp.propensity, 1.0), 0.05)
+                    THEN coalesce(cr.propensity, 0.0) / greatest(coalesce(cp.propensity, 1.0), 0.05)
                     ELSE 0.0 END) AS est
     FROM ranked k
     LEFT JOIN curve cr ON cr.position = k.r

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from dataclasses import asdict
 
 from pyspark import StorageLevel
@@ -37,7 +38,10 @@ IMPORTANCE_SCHEMA = T.StructType(
 
 
 def _model_path(spark: SparkSession, folder: str, weighted: bool, cfg: ExperimentConfig) -> str:
-    digest = hashlib.sha1(repr((asdict(cfg.model), cfg.cut, cfg.clip)).encode()).hexdigest()[:10]
+    """Where the model for these settings and this state of the log is registered."""
+    log = impressions(spark, folder)
+    state = tuple(log.agg(F.count("*"), F.max("logged_at"), F.sum(F.col("clicked").cast("int")), F.sum("item_id")).first())
+    digest = hashlib.sha1(repr((asdict(cfg.model), cfg.cut, cfg.clip, state)).encode()).hexdigest()[:10]
     name = f"{'ips' if weighted else 'plain'}-{digest}"
     return os.path.join(output_folder(spark, "models", folder), name)
 
@@ -52,25 +56,29 @@ def fit_and_save(spark: SparkSession, folder: str, weighted: bool, cfg: Experime
     featured = _featured(spark, folder, cfg)
     train = ML.training_rows(featured.filter(F.col("day") < cfg.cut), weighted)
     model, rows = ML.fit_reranker(train, weighted, cfg.model)
-    model.write().overwrite().save(_model_path(spark, folder, weighted, cfg))
+    path = _model_path(spark, folder, weighted, cfg)
+    name = uuid.uuid4().hex
+    model.write().save(os.path.join(path, name))
+    # Registered last, so that a half-written model is never loaded.
+    spark.createDataFrame([(name,)], "name string").write.mode("overwrite").parquet(os.path.join(path, "current"))
     return model, rows
 
 
 def load_or_fit(spark: SparkSession, folder: str, weighted: bool, cfg: ExperimentConfig = ExperimentConfig()) -> PipelineModel:
     """The saved click model for ``folder``, fitted and saved first if missing."""
     path = _model_path(spark, folder, weighted, cfg)
-    if _saved(spark, path):
-        return PipelineModel.load(path)
+    if name := _saved(spark, path):
+        return PipelineModel.load(os.path.join(path, name))
     return fit_and_save(spark, folder, weighted, cfg)[0]
 
 
-def _saved(spark: SparkSession, path: str) -> bool:
-    """Whether a saved pipeline (its metadata) exists at ``path``."""
+def _saved(spark: SparkSession, path: str) -> str | None:
+    """Name of the model registered under ``path``, if there is one."""
     try:
-        spark.read.text(os.path.join(path, "metadata")).limit(1).collect()
+        found = spark.read.parquet(os.path.join(path, "current")).first()
     except AnalysisException:
-        return False
-    return True
+        return None
+    return found["name"] if found else None
 
 
 def _importances(spark: SparkSession, model: PipelineModel, rows: int) -> DataFrame:
@@ -129,7 +137,7 @@ def reranker_by_traffic(spark: SparkSession, folder: str) -> DataFrame:
 def weighted_reranker_ndcg(spark: SparkSession, folder: str) -> DataFrame:
     """NDCG@10 on held-out days of the IPS-weighted click model's scores."""
     cfg = ExperimentConfig()
-    model = load_or_fit(spark, folder, True, cfg)
+    model, _ = fit_and_save(spark, folder, True, cfg)
     scored = ML.score(model, _held_out(spark, folder, cfg), "score")
     return M.ndcg_at_k_frame(scored, "score", cfg.k).select(
         F.col("ndcg_at_k").alias("ndcg_at_10"), F.col("searches").alias("ndcg_searches")

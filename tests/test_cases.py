@@ -15,6 +15,7 @@ LOG = (
     "search_id long, user_id long, day int, ts long, is_explore boolean, item_id long, "
     "position int, price double, clicked boolean, booked boolean, grade int"
 )
+from slaterank.operators.propensity import PropensityCurve, ips_click_estimate
 
 
 def _curve_rows():
@@ -248,3 +249,10 @@ def test_user_history_accepts_timestamps(spark):
     stamped = log.withColumn("ts", F.timestamp_seconds("ts"))
     as_stamps = {(r["search_id"], r["item_id"]): r["user_prior_ctr"] for r in S.with_user_history(stamped).collect()}
     assert as_stamps == as_seconds
+
+
+def test_click_estimate_ignores_redelivered_rows(spark):
+    rows = [(1, item, item, item == 2, -float(item)) for item in (1, 2, 3)]
+    pages = spark.createDataFrame(rows * 2, "search_id long, item_id long, position int, clicked boolean, score double")
+    curve = PropensityCurve(((1, 1.0, 9), (2, 0.5, 9), (3, 0.25, 9)))
+    assert ips_click_estimate(pages, curve, {"logged": F.col("score")}).first().estimated_clicks_per_page == 1.0
