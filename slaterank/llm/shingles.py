@@ -53,9 +53,11 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
+    x = x ^ (x >> np.uint64(32))
+    for _ in range(2):
+        x *= np.uint64(0xD6E8FEB86659FD93)
+        x ^= x >> np.uint64(32)
+    return x
 
 
 def hashed_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +117,13 @@ def shingle_sets(texts: pd.Series) -> Iterator[np.ndarray]:
         shingles = np.full(len(words) - size + 1, size, dtype=np.uint64)
         for i in range(size):
             shingles += words[i : len(words) - size + 1 + i] * _FACTORS[i]
-        yield np.unique(_mixed(shingles))
+        shingles = np.sort(_mixed(shingles))
+        yield shingles[np.r_[True, shingles[1:] != shingles[:-1]]]
+
+
+def _set_id(shingles: np.ndarray) -> np.ndarray:
+    """One number for a whole set, as an array of length 1."""
+    return _mixed(shingles.sum(keepdims=True))
 
 
 def _needed(size: int) -> int:
@@ -147,7 +155,7 @@ def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc_id, shingles in zip(batch["doc_id"], shingle_sets(batch["text"])):
             np.add.at(counts, (shingles % np.uint64(SLOTS)).astype(np.int64), 1)
-            set_id = int(_mixed(_mixed(shingles + _BASE).sum(keepdims=True))[0].astype(np.int64)) if len(shingles) else None
+            set_id = int(_set_id(shingles)[0].astype(np.int64)) if len(shingles) else None
             rows.append((doc_id, set_id, len(shingles), _bits(shingles) if len(shingles) else None))
         doc_ids, set_ids, sizes, bits = zip(*rows)
         columns = {"doc_id": doc_ids, "set_id": pd.array(set_ids, dtype="Int64"), "size": sizes, "bits": bits, "slot": None}
@@ -157,8 +165,8 @@ def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _rare_end(shingles: np.ndarray, common: np.ndarray, shared: int) -> np.ndarray:
-    """The rarest shingles, so many that linked sets have ``shared`` of them in common."""
-    order = np.lexsort((shingles, common[(shingles % np.uint64(SLOTS)).astype(np.int64)]))
+    """The rarest of the sorted shingles, so many that linked sets have ``shared`` of them in common."""
+    order = np.argsort(common[(shingles % np.uint64(SLOTS)).astype(np.int64)], kind="stable")
     return shingles[order[: len(shingles) - _needed(len(shingles)) + shared]]
 
 
@@ -190,7 +198,7 @@ def _keys(common, boundary: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd
         for shingles in shingle_sets(batch["text"]):
             if len(shingles) < 4:
                 continue  # a different set can't be near enough
-            total = _mixed(_mixed(shingles + _BASE).sum(keepdims=True))
+            total = _set_id(shingles)
             if (mark := total.tobytes()) in seen:
                 continue
             seen.add(mark)
