@@ -20,7 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import compress, groupby, islice
+from itertools import groupby, islice
 from math import comb
 
 import numpy as np
@@ -257,26 +257,50 @@ def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield found(held)
 
 
+def _may_link_each(bits: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """:func:`_may_link` of one set with each of ``others``, which have a row of bits each."""
+    n = min(len(bits), others.shape[1])
+    folded = np.bitwise_xor.reduce(others.reshape(len(others), others.shape[1] // n, n), axis=1) ^ np.bitwise_xor.reduce(bits.reshape(-1, n))
+    differing = np.bitwise_count(folded).sum(axis=1, dtype=np.int64)
+    close = 100 * np.minimum(size, sizes) >= PERCENT * np.maximum(size, sizes)
+    return close & (differing * (100 + PERCENT) <= (size + sizes) * (100 - PERCENT))
+
+
+def _chained(sets: list[tuple]) -> Iterator[tuple[int, int]]:
+    """Links that join ``sets`` (``key, a, size, bits``) as far as they may link, directly or over others.
+
+    Each set is compared with all that are still outside at once. Sets whose
+    bits differ in length by more than a factor of two differ too much in size.
+    """
+    outside = {}
+    for length, rows in groupby(sorted(sets, key=lambda row: len(row[3])), key=lambda row: len(row[3])):
+        _, ids, sizes, bits = zip(*rows)
+        outside[length] = np.array(ids), np.array(sizes), np.frombuffer(b"".join(bits), dtype=np.uint64).reshape(len(ids), -1)
+    for length in outside:
+        while len(outside[length][0]):
+            reached = [tuple(column[0] for column in outside[length])]
+            outside[length] = tuple(column[1:] for column in outside[length])
+            while reached:
+                one, size, bits = reached.pop()
+                for other in {bits.nbytes // 2, bits.nbytes, bits.nbytes * 2} & outside.keys():
+                    ids, sizes, table = outside[other]
+                    near = _may_link_each(bits, size, table, sizes)
+                    if near.any():
+                        yield from ((one, i) for i in ids[near])
+                        reached += zip(ids[near], sizes[near], table[near])
+                        outside[other] = ids[~near], sizes[~near], table[~near]
+
+
 def _kept_together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links ``a, b`` that join the sets of a list as far as their bits say that they may link, from rows sorted by key.
 
-    Sets beyond the first ``LONG_LIST`` aren't told apart here.
+    Sets of lists longer than ``LONG_LIST`` aren't told apart here.
     """
     rows = (row for batch in batches for row in zip(batch["key"], batch["a"], batch["size"], batch["bits"]))
     for _, group in groupby(rows, key=lambda row: row[0]):
-        outside = list(islice(group, LONG_LIST))
-        links = [(outside[0][1], row[1]) for row in group]
-        if links:
-            links += [(outside[0][1], row[1]) for row in outside[1:]]
-            outside = []
-        while outside:
-            reached = [outside.pop()]
-            while reached and outside:
-                _, one, size, bits = reached.pop()
-                near = [_may_link(bits, size, row[3], row[2]) for row in outside]
-                reached += compress(outside, near)
-                links += [(one, row[1]) for row in compress(outside, near)]
-                outside = [row for row, is_near in zip(outside, near) if not is_near]
+        first = list(islice(group, LONG_LIST))
+        links = [(first[0][1], row[1]) for row in group]
+        links += [(first[0][1], row[1]) for row in first[1:]] if links else _chained(first)
         yield pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
