@@ -150,14 +150,17 @@ def user_prior_ctr_table(log: DataFrame, block_seconds: int = HISTORY_BLOCK_SECO
     )
 
 
-def with_user_history(log: DataFrame, block_seconds: int = HISTORY_BLOCK_SECONDS) -> DataFrame:
+def with_user_history(
+    log: DataFrame, block_seconds: int = HISTORY_BLOCK_SECONDS, history: DataFrame | None = None
+) -> DataFrame:
     """Attach ``user_prior_ctr = (earlier clicks + 1) / (earlier rows + 20)``.
 
     "Earlier" means the same user's rows with ``ts <= ts - 1`` in ``log``
     (integer seconds; a timestamp ``ts`` is compared by microsecond); with no
     such rows the value is the prior, 0.05. ``ts`` must not be null.
+    ``history`` is the log to look back on if ``log`` is only a part of it.
     """
-    table = user_prior_ctr_table(log, block_seconds)
+    table = user_prior_ctr_table(log if history is None else history, block_seconds)
     return log.drop("user_prior_ctr").join(table, ["user_id", "ts"], "left")
 
 
@@ -187,12 +190,18 @@ def with_price_ratio(log: DataFrame) -> DataFrame:
     return log.withColumn("price_ratio_search", ratio)
 
 
-def build_features(log: DataFrame, item_stats: DataFrame, block_seconds: int = HISTORY_BLOCK_SECONDS) -> DataFrame:
+def build_features(
+    log: DataFrame,
+    item_stats: DataFrame,
+    block_seconds: int = HISTORY_BLOCK_SECONDS,
+    history: DataFrame | None = None,
+) -> DataFrame:
     """Attach the five model features to every row of ``log``.
 
-    Build features on the whole log and split by day afterwards: user history
-    then covers every earlier second, as at serving time.
+    User history must cover every earlier second, as at serving time: where
+    ``log`` holds some days only, pass the whole log as ``history``. Pages must
+    be whole in ``log``.
     """
     out = with_item_features(log, item_stats)
-    out = with_user_history(out, block_seconds)
+    out = with_user_history(out, block_seconds, history)
     return with_price_ratio(with_price_rank(out))

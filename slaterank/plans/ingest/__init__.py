@@ -39,7 +39,7 @@ def clean_impression_log(spark: SparkSession, folder: str) -> DataFrame:
         write_table(staged.filter(F.col("reason").isNotNull()), os.path.join(out, "quarantine"))
     finally:
         staged.unpersist()
-    return read_table(spark, os.path.join(out, "clean"), IMPRESSION_COLUMNS)
+    return read_table(spark, os.path.join(out, "clean"), IMPRESSION_COLUMNS, schema=raw.schema)
 
 
 def page_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,11 +63,12 @@ def prepare_training_log(spark: SparkSession, folder: str) -> DataFrame:
         weighted = P.add_ips_weights(log, curve, P.DEFAULT_CLIP)
         featured = S.build_features(weighted, S.item_statistics(train))
         out = output_folder(spark, "training_log", folder)
-        write_table(featured.select(*TRAINING_LOG_COLUMNS), os.path.join(out, "features"), ("day",))
+        featured = featured.select(*TRAINING_LOG_COLUMNS)
+        write_table(featured, os.path.join(out, "features"), ("day",))
         write_table(curve.to_frame(spark), os.path.join(out, "propensity_curve"))
     finally:
         log.unpersist()
-    return read_table(spark, os.path.join(out, "features"), TRAINING_LOG_COLUMNS)
+    return read_table(spark, os.path.join(out, "features"), TRAINING_LOG_COLUMNS, schema=featured.schema)
 
 
 def explore_traffic_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,15 +46,10 @@ def _model_path(spark: SparkSession, folder: str, weighted: bool, cfg: Experimen
     return os.path.join(output_folder(spark, "models", folder), name)
 
 
-def _featured(spark: SparkSession, folder: str, cfg: ExperimentConfig) -> DataFrame:
-    log = impressions(spark, folder, "experiment")
-    return featured_log(log, cfg)[1]
-
-
 def fit_and_save(spark: SparkSession, folder: str, weighted: bool, cfg: ExperimentConfig = ExperimentConfig()) -> tuple[PipelineModel, int]:
     """Fit the click model on training days, save it for scoring jobs; return it and its row count."""
-    featured = _featured(spark, folder, cfg)
-    train = ML.training_rows(featured.filter(F.col("day") < cfg.cut), weighted)
+    _, featured = featured_log(train_rows(impressions(spark, folder, "experiment"), cfg.cut), cfg)
+    train = ML.training_rows(featured, weighted)
     model, rows = ML.fit_reranker(train, weighted, cfg.model)
     path = _model_path(spark, folder, weighted, cfg)
     name = uuid.uuid4().hex
@@ -100,8 +95,8 @@ def train_reranker_unweighted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _held_out(spark: SparkSession, folder: str, cfg: ExperimentConfig) -> DataFrame:
-    featured = _featured(spark, folder, cfg)
-    return ML.scoring_rows(featured.filter(F.col("day") >= cfg.cut))
+    """Rows of held-out days with features; user history covers the days before as well."""
+    return ML.scoring_rows(featured_log(impressions(spark, folder, "experiment"), cfg, cfg.cut)[1])
 
 
 def score_impressions(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,8 +122,7 @@ def reranker_by_traffic(spark: SparkSession, folder: str) -> DataFrame:
     cfg = ExperimentConfig()
     ips = load_or_fit(spark, folder, True, cfg)
     plain = load_or_fit(spark, folder, False, cfg)
-    featured = _featured(spark, folder, cfg)
-    held_out = ML.scoring_rows(featured.filter((F.col("day") >= cfg.cut) & F.col("is_explore").isNotNull()))
+    held_out = _held_out(spark, folder, cfg).filter(F.col("is_explore").isNotNull())
     scored = ML.score(plain, ML.score(ips, held_out, "score_ips"), "score_plain")
     orderings = ["prod_score", "item_ctr", "score_plain", "score_ips"]
     return M.compare_orderings(scored, orderings, cfg.k, group_cols=("is_explore",))
@@ -179,15 +173,13 @@ def reranked_pages(spark: SparkSession, folder: str, top: int = 10) -> DataFrame
     """Top ten listings of each held-out page under the weighted model; written by day."""
     cfg = ExperimentConfig()
     model = load_or_fit(spark, folder, True, cfg)
-    featured = _featured(spark, folder, cfg)
-    log = impressions(spark, folder).select("search_id", "item_id", "position").dropDuplicates(["search_id", "item_id"])
-    rows = ML.scoring_rows(featured.filter(F.col("day") >= cfg.cut)).dropDuplicates(["search_id", "item_id"])
-    scored = ML.score(model, rows.select("search_id", "item_id", "day", *S.FEATURE_COLS), "score")
-    ranked = M.rerank(scored, "score").filter(F.col("new_rank") <= top).join(log, ["search_id", "item_id"])
+    rows = _held_out(spark, folder, cfg).dropDuplicates(["search_id", "item_id"])
+    scored = ML.score(model, rows.select("search_id", "item_id", "position", "day", *S.FEATURE_COLS), "score")
+    ranked = M.rerank(scored, "score").filter(F.col("new_rank") <= top)
     pages = ranked.select("search_id", "new_rank", "item_id", "position", "score", "day")
     path = os.path.join(output_folder(spark, "reranked_pages", folder), "pages")
     write_table(pages, path, ("day",))
-    return read_table(spark, path, ["search_id", "new_rank", "item_id", "position", "score"])
+    return read_table(spark, path, ["search_id", "new_rank", "item_id", "position", "score"], schema=pages.schema)
 
 
 def ranking_experiment(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,8 @@ from ...sources.outputs import read_table, write_table
 
 # Columns the experiment keeps after features are built.
 EXPERIMENT_COLUMNS = [
-    "search_id", "item_id", "day", "is_explore", "grade", "prod_score", "clicked", "ips_weight", *S.FEATURE_COLS,
+    "search_id", "item_id", "position", "day", "is_explore", "grade", "prod_score", "clicked", "ips_weight",
+    *S.FEATURE_COLS,
 ]
 
 
@@ -91,12 +92,12 @@ def read_results(spark: SparkSession, path: str, fmt: str = "parquet", k: int =
     )
 
 
-def featured_log(log: DataFrame, cfg: ExperimentConfig) -> tuple[P.PropensityCurve, DataFrame]:
-    """Curve from training days and the whole log with weights and features."""
+def featured_log(log: DataFrame, cfg: ExperimentConfig, first_day: int = 0) -> tuple[P.PropensityCurve, DataFrame]:
+    """Curve from training days, and the log from ``first_day`` on with weights and features."""
     train = log.filter(F.col("day") < cfg.cut)
     curve = P.fit_propensity_curve(train)
-    weighted = P.add_ips_weights(log, curve, cfg.clip)
-    featured = S.build_features(weighted, S.item_statistics(train))
+    weighted = P.add_ips_weights(log.filter(F.col("day") >= first_day), curve, cfg.clip)
+    featured = S.build_features(weighted, S.item_statistics(train), history=log)
     return curve, featured.select(*EXPERIMENT_COLUMNS)
 
 

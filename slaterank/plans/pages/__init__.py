@@ -54,4 +54,4 @@ def build_result_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = SL.build_result_pages(searches(spark, folder), listings(spark, folder))
     path = os.path.join(output_folder(spark, "result_pages", folder), "pages")
     write_table(pages, path, ("day",))
-    return read_table(spark, path, PAGE_COLUMNS)
+    return read_table(spark, path, PAGE_COLUMNS, schema=pages.schema)

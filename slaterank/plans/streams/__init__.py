@@ -6,12 +6,15 @@ job and input, so calling a job again continues from its checkpoint.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from ... import streaming as ST
 from ...operators import propensity as P
 from ...sources import table_path
-from ...sources.outputs import output_folder
+from ...sources.outputs import output_folder, read_table, write_table
 from ..common import CUT, impressions, train_rows
 
 
@@ -54,10 +57,20 @@ def streaming_user_prior_ctr(spark: SparkSession, folder: str) -> DataFrame:
     return ST.read_user_prior_ctr(spark, out)
 
 
+def _fixed_curve(spark: SparkSession, folder: str, path: str) -> P.PropensityCurve:
+    """The curve that the stream's first start saved at ``path``; fitted and saved if there is none."""
+    try:
+        return P.PropensityCurve.from_frame(read_table(spark, path))
+    except AnalysisException:
+        curve = P.fit_propensity_curve(train_rows(impressions(spark, folder, "position_bias")))
+        write_table(curve.to_frame(spark).coalesce(1), path)
+        return curve
+
+
 def streaming_ips_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """Streamed rows with IPS weights from a curve fixed on the stored log's training days."""
+    """Streamed rows with IPS weights from a curve of training days, fixed when the stream first starts."""
     source, out = _dirs(spark, "ips_weights", folder)
-    curve = P.fit_propensity_curve(train_rows(impressions(spark, folder, "position_bias")))
+    curve = _fixed_curve(spark, folder, os.path.join(out, "curve"))
     ST.run_ips_weights(spark, source, out, curve)
     return ST.read_ips_weights(spark, out)
 

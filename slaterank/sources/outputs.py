@@ -6,6 +6,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from .workspace import job_folder
 
@@ -22,7 +23,13 @@ def output_folder(spark: SparkSession, job: str, source: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path``, replacing what an earlier run left there."""
+    """Write ``df`` to ``path``, replacing what an earlier run left there.
+
+    Rows are first brought together by ``partition_by``, which leaves few files
+    per value; large values are split over several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -34,11 +41,12 @@ def read_table(
     path: str,
     columns: list[str] | None = None,
     fmt: str = "parquet",
-    schema: str | None = None,
+    schema: str | StructType | None = None,
 ) -> DataFrame:
     """Read a table written by :func:`write_table`, optionally in a given column order.
 
-    Text formats such as JSON need ``schema`` to read NaN and integer types back exactly.
+    Text formats such as JSON need ``schema`` to read NaN and integer types back exactly,
+    and partitioned tables need it because they have no files when they have no rows.
     """
     reader = spark.read.format(fmt)
     if schema is not None:

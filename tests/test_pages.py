@@ -107,3 +107,9 @@ def test_build_result_pages(spark, request, which):
     exp_click = chk.position.astype(float) ** -0.65 * sig(1.5 * chk.quality - 1.2)
     assert ((chk.expected_click - exp_click).abs() < 1e-12).all()
     assert ((chk.expected_book - exp_click * sig(chk.quality - 2.2)).abs() < 1e-12).all()
+
+
+def test_no_market_with_listings_gives_no_pages(spark, small, tmp_path):
+    spark.read.parquet(f"{small}/searches.parquet").write.parquet(str(tmp_path / "searches.parquet"))
+    spark.read.parquet(f"{small}/listings.parquet").limit(0).write.parquet(str(tmp_path / "listings.parquet"))
+    assert pages.build_result_pages(spark, str(tmp_path)).count() == 0

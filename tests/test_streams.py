@@ -1,4 +1,5 @@
 import os
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from slaterank import streaming as ST
 from slaterank.operators import propensity as P
 from slaterank.plans import result_sql, streams
 from slaterank.plans.common import impressions, train_rows
+from slaterank.sources.schema import IMPRESSION_SCHEMA
 
 from compare import assert_same
 
@@ -81,3 +83,22 @@ def test_batched_and_restarted_stream(spark, odd, tmp_path, name):
     if name in ("streaming_position_ctr", "streaming_daily_engagement", "streaming_late_arrivals"):
         result = result.orderBy(result.columns[0])
     assert_same(result, result_sql()[name], odd)
+
+
+def test_weights_keep_the_first_curve_when_the_log_grows(spark, tmp_path):
+    def arrive(first: int, clicks_at_two: int) -> None:
+        """Ten made-up pages of two listings; the first is always clicked."""
+        logged = datetime(2026, 3, 3, 1)
+        rows = [
+            (page, 1, 1, 1, 90_000, True, slot, slot, 10.0, 0.5, slot == 1 or page % 10 < clicks_at_two, False, 0.1, 0, logged)
+            for page in range(first, first + 10)
+            for slot in (1, 2)
+        ]
+        log = spark.createDataFrame(rows, IMPRESSION_SCHEMA).coalesce(1)
+        log.write.mode("append").parquet(str(tmp_path / "impressions.parquet"))
+
+    arrive(0, 5)
+    streams.streaming_ips_weights(spark, str(tmp_path)).count()
+    arrive(10, 10)
+    weights = streams.streaming_ips_weights(spark, str(tmp_path)).where("clicked AND position = 2")
+    assert [r.ips_weight for r in weights.collect()] == [2.0] * 15
