@@ -1,6 +1,8 @@
 import pytest
 
+from slaterank.operators import signals as S
 from slaterank.plans import features, result_sql
+from slaterank.plans.common import eval_rows, impressions, train_rows
 
 from compare import assert_same
 
@@ -28,3 +30,13 @@ def test_job_matches_sql(spark, request, name, which):
     job = getattr(features, name)
     n = assert_same(job(spark, folder), result_sql()[name], folder)
     assert n > 0
+
+
+def test_features_of_some_days_equal_those_of_the_whole_log(spark, odd):
+    log = impressions(spark, odd)
+    stats = S.item_statistics(train_rows(log))
+    columns = ["search_id", "item_id", *S.FEATURE_COLS]
+    whole = eval_rows(S.build_features(log, stats)).select(columns)
+    part = S.build_features(eval_rows(log), stats, history=log).select(columns)
+    assert part.count() > 0
+    assert part.exceptAll(whole).isEmpty() and whole.exceptAll(part).isEmpty()
