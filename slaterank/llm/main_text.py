@@ -132,9 +132,9 @@ class Slot:
         self.children: list[Slot] = []
         self.texts: Counter[str] = Counter()
 
-    def is_template(self) -> bool:
-        pages = self.texts.total()
-        return pages >= TEMPLATE_PAGES and self.texts.most_common(1)[0][1] >= TEMPLATE_SHARE * pages
+    def is_template(self, pages: int) -> bool:
+        """Whether nearly all of the host's ``pages`` have one text here, not just those long enough to have any."""
+        return pages >= TEMPLATE_PAGES and max(self.texts.values(), default=0) >= TEMPLATE_SHARE * pages
 
 
 def _matches(nodes: list[Node], slots: list[Slot]) -> list[tuple[int, int]]:
@@ -183,10 +183,11 @@ def align(node: Node, slot: Slot, count: bool) -> None:
     slot.children = grown + slot.children[done:]
 
 
-def _blocks(node: Node) -> list[str]:
-    if node.dropped or (node.text and node.slot.is_template()):
+def _blocks(node: Node, pages: int = 0) -> list[str]:
+    """Texts below ``node`` without boilerplate and, if the template was built from ``pages``, without its texts."""
+    if node.dropped or (pages and node.text and node.slot.is_template(pages)):
         return []
-    return [node.text] if node.text else [text for child in node.children for text in _blocks(child)]
+    return [node.text] if node.text else [text for child in node.children for text in _blocks(child, pages)]
 
 
 def _main_parts(node: Node) -> list[Node]:
@@ -199,15 +200,24 @@ def _main_parts(node: Node) -> list[Node]:
     return named("article", node) or named("main", node) or [node]
 
 
+def _main_text(tree: Node, pages: int = 0) -> str:
+    return "\n".join(text for part in _main_parts(tree) for text in _blocks(part, pages))
+
+
 def extract(pages: pd.DataFrame) -> pd.DataFrame:
-    """Main text of pages that share a host. Equal pages count once for the template."""
-    template, trees, seen = Slot("root"), [], set()
+    """Main text of pages that share a host.
+
+    Copies of an article count once for the template, whatever else differs
+    between their pages; pages without text don't count.
+    """
+    template, trees, seen = Slot("root"), [], {""}
     for html in pages["html"]:
         tree = parse(html or "")
-        align(tree, template, html not in seen)
-        seen.add(html)
+        text = _main_text(tree)
+        align(tree, template, text not in seen)
+        seen.add(text)
         trees.append(tree)
-    texts = ["\n".join(text for part in _main_parts(tree) for text in _blocks(part)) for tree in trees]
+    texts = [_main_text(tree, len(seen) - 1) for tree in trees]
     return pages[["page_id", "url"]].assign(text=texts)
 
 

@@ -223,3 +223,14 @@ def test_main_text_drops_template_and_marked_boilerplate():
         pages = pd.DataFrame({"page_id": range(8), "url": "u", "html": [html.format(i) for i in range(6)] + [None, ""]})
         texts = main_text.extract(pages)["text"].tolist()
         assert texts == [f"Head {i}\nOne & two {i} x\nThree {i}" for i in range(6)] + ["", ""]
+
+
+def test_copies_of_a_long_article_are_no_template():
+    page = "<body><div>Read our terms</div><article>{}</article><script>page({})</script><!-- {} --></body>"
+    long = [f"Paragraph {n}" for n in range(9)]
+    edited = [[f"Edition {i}", *long[1:]] for i in range(5)]
+    bodies = [long] * 6 + edited + [[f"Short {i}"] for i in range(8)]
+    html = [page.format("".join(f"<p>{p}</p>" for p in body), i, i) for i, body in enumerate(bodies)]
+    for tag in ("article", "section"):
+        pages = pd.DataFrame({"page_id": range(len(html)), "url": "u", "html": [h.replace("article", tag) for h in html]})
+        assert main_text.extract(pages)["text"].tolist() == ["\n".join(body) for body in bodies]
