@@ -23,9 +23,27 @@ EMAIL = r"(?<![\w.+-])[\w.+-]++@[A-Za-z\d-]+(?:\.[A-Za-z\d-]+)+"
 IPV4 = rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\w)"
 DATE = r"(?<![\w./-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d([./])\d\d\1(?:19|20)\d\d)(?![./-]?\w)"
 SSN = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-?\w)"
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!-?\w)"
+# A card number in the usual groups, with one separator throughout.
+GROUPED = r"(?:[3-6]\d{3}|2[2-7]\d\d)(?:" + "|".join(rf"(?:{s}\d{{4}}){{3}}|{s}\d{{6}}{s}\d{{4,5}}" for s in " -") + r")(?!\d)"
+# What follows a number after a blank or hyphen and isn't part of it.
+OTHER = (
+    rf"{IPV4}|\d\d[./]\d\d[./](?:19|20)\d\d(?!\w)|(?:19|20)\d\d-\d\d-\d\d(?![\w-])|{SSN}"
+    rf"|(?<= )\d{{3}}[.-]\d{{3}}[.-]\d{{4}}(?![.-]?\w)|(?<= )(?:{GROUPED}|\d{{13,19}}(?!\w))"
+)
+CARD = (
+    rf"(?<![\w.-])(?:{GROUPED}(?:[ -](?!{OTHER})\d{{1,4}})?(?!-?\w)|\d(?:\d|[ -](?!{OTHER})\d){{12,18}}(?!-?\w))"
+)
+# Before, number and rest of a card match, in the order in which they are tried.
+CARD_READINGS = (
+    rf"^()({GROUPED}|\d{{13,19}}(?!\d))(.*)$",
+    r"^()(\d(?:[ -]?\d){12,18})()$",
+    rf"^(\d{{4}}[ -])({GROUPED})()$",
+)
 PHONE = (
-    r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)"
+    # Numbers that are complete after a hyphen and four digits, and those of ten digits after +1, end there.
+    r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\)[ .-]?|[ .-]\d{2,4}[ .-])\d{3,4}-\d{4}(?!-?\w)"
+    r"|(?<![\w+])\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
+    rf"|(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:(?:[ .-](?!{OTHER}))?\d{{2,4}}){{1,3}}(?!\w)"
     r"|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w.-])\d{3}([.-])\d{3}\2\d{4}(?![.-]?\w)"
 )
 ACCESS_KEY = r"(?<!\w)(?:(?:AKIA|ASIA)[A-Z\d]{16}|gh[pousr]_[A-Za-z\d]{36})(?!\w)"
@@ -116,12 +134,19 @@ def _luhn_sum(digits: Column, doubled: int) -> Column:
 
 
 def _card(key: str, match: Column) -> Column:
-    def renumbered(digits: Column) -> Column:
+    """The first reading whose check digit is right gets another number; without one, ``match`` stays."""
+    def renumbered(number: Column) -> Column:
+        digits = _digits(number)
         body = permuted_digits(key, "card", F.left(digits, F.length(digits) - 1))
         checked = _let(body, lambda b: F.concat(b, ((10 - _luhn_sum(b, 0) % 10) % 10).cast("string")))
-        return F.when(_luhn_sum(digits, 1) % 10 == 0, _let(checked, lambda new: _filled(match, new))).otherwise(match)
+        return _let(checked, lambda new: _filled(number, new))
 
-    return _let(_digits(match), renumbered)
+    def valid(reading: Column) -> Column:
+        return (reading[1] != "") & _let(_digits(reading[1]), lambda digits: _luhn_sum(digits, 1) % 10 == 0)
+
+    readings = F.array(*[F.array(*[F.regexp_extract(match, p, i) for i in (1, 2, 3)]) for p in CARD_READINGS])
+    first = F.get(F.filter(readings, valid), F.lit(0))
+    return _let(first, lambda r: F.when(r.isNull(), match).otherwise(F.concat(r[0], renumbered(r[1]), r[2])))
 
 
 def _phone(key: str, match: Column) -> Column:

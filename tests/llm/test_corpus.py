@@ -149,6 +149,24 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert new[0][2:18] == new[1][2:21].replace(" ", "")
 
 
+def test_numbers_end_before_the_next_one(spark):
+    # All values are made up for this test.
+    card, spaced, phone, address = "4918187128635271", "4918 1871 2863 5271", "+1 (826) 555-0181", "190.137.223.204"
+    alone = [card, spaced, phone, address, "97.51.17.173", "12.03.2021", "+44 20 7946 0958", "+44 20-7946 0958", "+1 826 555 0181", "123-45-6789"]
+    pairs = [(phone, address), (spaced, "97.51.17.173"), (card, "97.51.17.173"), (spaced, "12.03.2021"), ("+44 20 7946 0958", address)]
+    pairs += [("+1 826 555 0181", address), (card, card), (spaced, spaced), (phone, spaced), ("+44 20 7946 0958", spaced), (card, "123-45-6789")]
+    plain = [f"{v} {rest}" for v in (card, spaced) for rest in ("12/25", "123", "7", "2025")]
+    led = [f"{before} {v}" for v in (card, spaced) for before in ("12/25", "2024", "7", "5270")]
+    texts = alone + [f"{a} {b}" for a, b in pairs] + plain + led + ["+44 20-7946 0958", phone + " 12 rooms"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = {texts[r.id]: r.text for r in pseudonyms.hide_personal_data(rows, "key").collect()}
+    assert all(found[v] != v for v in alone)
+    assert {(a, b): found[f"{a} {b}"] for a, b in pairs} == {(a, b): f"{found[a]} {found[b]}" for a, b in pairs}
+    for text in plain + led + [phone + " 12 rooms"]:
+        value = next(v for v in (card, spaced, phone) if v in text)
+        assert found[text] == text.replace(value, found[value])
+
+
 def test_dates_are_permuted_one_to_one(spark):
     day = F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd")
     dates = spark.range(73049).select(day.alias("text"))
