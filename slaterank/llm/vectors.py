@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
@@ -88,26 +88,49 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return stacked / np.linalg.norm(stacked, axis=1, keepdims=True)
 
 
-def _dealt(quantiser, blocks, border: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row for each block of each list that a vector looks up; ``home`` marks the one where it is stored."""
+def _placed(quantiser, border: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each vector with the list that stores it, ``home``, and all ``lists`` that it looks up."""
     for batch in batches:
         units = _units(batch["vector"]).astype(np.float32)
         homes = quantiser.value.nearest(units)
-        rows = []
-        for i, (vec_id, unit, home) in enumerate(zip(batch["vec_id"], units, homes)):
-            for at in quantiser.value.probes(unit, border):
-                n = blocks.get(int(at), 0)
-                rows += [(i, int(at), block, at == home and block == vec_id % n) for block in range(n)]
-        at, lists, block, home = zip(*rows)
-        yield batch.iloc[list(at)].assign(list=lists, block=block, home=home)
+        lists = [np.union1d(quantiser.value.probes(unit, border), home).astype(np.int32) for unit, home in zip(units, homes)]
+        yield batch.assign(home=homes, lists=lists)
 
 
-def _linked(quantiser, min_cosine: float, key: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
+def _dealt(placed: DataFrame) -> DataFrame:
+    """Vectors dealt to groups ``list, block, chunk``, in which some are ``stored`` and the others look them up.
+
+    A list's stored vectors are cut into blocks and those that look it up into
+    chunks, of about ``BLOCK_VECTORS`` each. Every block meets every chunk, so
+    all pairs are compared and no group grows with its list.
+    """
+    asked = placed.select("vec_id", "copies", "vector", "home", F.explode("lists").alias("list"))
+    cut = asked.groupBy("list").agg(
+        F.ceil(F.count_if(F.col("home") == F.col("list")) / BLOCK_VECTORS).alias("blocks"),
+        F.ceil(F.count("*") / BLOCK_VECTORS).alias("chunks"),
+    )
+    asked = asked.join(F.broadcast(cut.where("blocks > 0")), "list")
+
+    def one(parts: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), parts)
+
+    def every(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+
+    def rows(of: DataFrame, block: Column, chunk: Column, stored: bool) -> DataFrame:
+        return of.select("vec_id", "copies", "vector", "list", block.alias("block"), chunk.alias("chunk"), F.lit(stored).alias("stored"))
+
+    held = asked.where("home = list")
+    return rows(held, one("blocks"), every("chunks"), True).union(rows(asked, every("blocks"), one("chunks"), False))
+
+
+def _linked(quantiser, min_cosine: float, key: tuple[int, int, int], rows: pd.DataFrame) -> pd.DataFrame:
     """Links between a block's vectors and those that look it up: ``n`` per vector, and ``a, b`` that hold components together."""
     books = quantiser.value
     units = _units(rows["vector"])
     ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
-    stored = np.flatnonzero(rows["home"])
+    stored = np.flatnonzero(rows["stored"])
+    looking = np.flatnonzero(~rows["stored"])
     if not len(stored):
         return pd.DataFrame({"a": [], "b": [], "n": []}, dtype=np.int64)
     residuals = (units - books.centres[key[0]]).astype(np.float32)
@@ -116,8 +139,8 @@ def _linked(quantiser, min_cosine: float, key: tuple[int, int], rows: pd.DataFra
     reach = (np.sqrt(2 - 2 * min_cosine) + missed + 1e-3) ** 2
     component = np.arange(len(stored))
     found = []
-    for start in range(0, len(rows), CHUNK):
-        asking = np.arange(start, min(start + CHUNK, len(rows)))
+    for start in range(0, len(looking), CHUNK):
+        asking = looking[start : start + CHUNK]
         table = books.table(residuals[asking])
         near = sum(table[:, i][:, codes[:, i]] for i in range(codes.shape[1])) <= reach
         some = np.flatnonzero(near.any(0))
@@ -161,15 +184,13 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
         sample = classes.orderBy(F.xxhash64("vec_id")).limit(max(MIN_SAMPLE, SAMPLE_PER_LIST * lists)).toPandas()
         fitted = Quantiser(_units(sample["vector"]).astype(np.float32), lists)
         quantiser = spark.sparkContext.broadcast(fitted)
-        home = F.pandas_udf(lambda v: pd.Series(quantiser.value.nearest(_units(v).astype(np.float32))), "int")
-        held = classes.select(home("vector").alias("list")).groupBy("list").count().collect()
-        blocks = {r["list"]: -(-r["count"] // BLOCK_VECTORS) for r in held}
         border = BORDER_SPREADS * np.sqrt((2 - 2 * min_cosine) / length)
-        dealt = classes.mapInPandas(
-            partial(_dealt, quantiser, blocks, border), "vec_id long, copies long, vector binary, list int, block int, home boolean"
+        placed = stored.write(
+            classes.mapInPandas(partial(_placed, quantiser, border), "vec_id long, copies long, vector binary, home int, lists array<int>")
         )
+        stored.drop(classes)
         links = stored.write(
-            dealt.groupBy("list", "block").applyInPandas(
+            _dealt(placed).groupBy("list", "block", "chunk").applyInPandas(
                 lambda key, rows: _linked(quantiser, min_cosine, key, rows), "a long, b long, n long"
             )
         )

@@ -93,7 +93,16 @@ def test_shingle_duplicates_match_brute_force(corpus, monkeypatch, block):
     assert not wrong
 
 
-def test_vector_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block", [vectors.BLOCK_VECTORS, 10])
+def test_vector_duplicates_match_brute_force(spark, monkeypatch, block):
+    linked = vectors._linked
+
+    def bounded(quantiser, min_cosine, key, rows):
+        assert len(rows) <= 5 * block, "a group grows with its list"
+        return linked(quantiser, min_cosine, key, rows)
+
+    monkeypatch.setattr(vectors, "BLOCK_VECTORS", block)
+    monkeypatch.setattr(vectors, "_linked", bounded)
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 16))
     points = np.vstack([base, base[:1] + rng.normal(size=(40, 16)) * 0.15, base[3:5]])
