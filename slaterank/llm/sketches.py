@@ -1,12 +1,13 @@
 """Document fingerprints that tell how two versions differ.
 
-A text is a set of passages: its paragraphs, cut after every third sentence. Its
-fingerprint is an invertible Bloom lookup table: each passage digest is added
-to one cell in each of three rows, and a cell keeps a count and sums of what
-fell into it. Subtracting two fingerprints cell by cell leaves the passages
-that only one version has. A cell that holds a single one gives its digest
-away; taking that out of the other rows uncovers more, until all differing
-digests are recovered. If too many differ, larger tables are tried.
+A text is a set of passages: its sentences, cut after every fourth word, so that
+short texts have several too. Its fingerprint is an invertible Bloom lookup
+table: each passage digest is added to one cell in each of three rows, and a
+cell keeps a count and sums of what fell into it. Subtracting two fingerprints
+cell by cell leaves the passages that only one version has. A cell that holds a
+single one gives its digest away; taking that out of the other rows uncovers
+more, until all differing digests are recovered. If too many differ for that,
+the digests themselves are compared.
 """
 
 from __future__ import annotations
@@ -18,10 +19,8 @@ from pyspark.sql import functions as F
 
 ROWS = 3
 WIDTH = 6
-LARGER = (8, 32)
 PEELS = 8
-BLOCK_PASSAGES = 8
-PASSAGE = r"(?:[^.!?\n]++[.!?]++){1,3}+|[^.!?\n]++|[.!?]++"
+PASSAGE = r"(?:[^\s.!?]++[^\S\n]*+){1,4}+[.!?]*+|[.!?]++"
 
 
 def passages(text: Column) -> Column:
@@ -111,29 +110,9 @@ def peel(cells: Column, width: int) -> Column:
     return _let(done, lambda s: F.when(F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["digests"] == 0)), s["digests"]))
 
 
-def _larger(a: Column, b: Column) -> Column:
-    """Differing digests by larger tables.
-
-    The digests are dealt to blocks of about ``BLOCK_PASSAGES``, each with a
-    table of its own, so work grows with their number. A block that can't be
-    recovered gets a larger table; the last resort compares its digests.
-    """
-    blocks = F.ceil((F.size(a) + F.size(b)) / BLOCK_PASSAGES).cast("int")
-
-    def recovered(own: Column, other: Column) -> Column:
-        tries = [peel(subtract(table(own, w), table(other, w)), w) for w in LARGER]
-        return F.coalesce(*tries, F.concat(F.array_except(own, other), F.array_except(other, own)))
-
-    def block(i: Column) -> Column:
-        own, other = (F.filter(x, lambda d: F.pmod(F.hash(d), blocks) == i) for x in (a, b))
-        return _let(F.struct(own.alias("a"), other.alias("b")), lambda x: recovered(x["a"], x["b"]))
-
-    return F.flatten(F.transform(F.sequence(F.lit(0), blocks - 1), block))
-
-
 def differing(a: Column, b: Column, table_a: Column, table_b: Column) -> Column:
-    """Digests of the passages that only one of two texts has, from their fingerprints' cells if they suffice."""
-    return F.coalesce(peel(subtract(table_a, table_b), WIDTH), _larger(a, b))
+    """Digests of the passages that only one of two texts has, from their fingerprints' cells if these suffice."""
+    return F.coalesce(peel(subtract(table_a, table_b), WIDTH), F.concat(F.array_except(a, b), F.array_except(b, a)))
 
 
 def likeness(a: Column, b: Column, table_a: Column, table_b: Column) -> Column:

@@ -128,6 +128,14 @@ def test_fingerprints_recover_all_differences(corpus):
         assert r.near_same == 1.0 and r.fingerprint == r.fingerprint_same
 
 
+def test_half_kept_short_texts_are_nearer_than_others(spark):
+    rng = random.Random(5)
+    texts = [sentence(rng, n) for n in range(14, 40)]
+    halves = [text[: len(text) // 2] + other[: len(text) // 2] for text, other in zip(texts, texts[1:])]
+    rows = spark.createDataFrame(list(zip(texts, halves, texts[1:])), "text string, edited string, next string")
+    assert all(r.near_edited > r.near_next for r in sketches.compare_versions(rows, "text", ("edited", "next")).collect())
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     levels = [F.shiftright("id", 3 * d).bitwiseAND(7).cast("int") for d in range(3)]
     cells = spark.range(512).select(*[x.alias(f"x{d}") for d, x in enumerate(levels)], hilbert.hilbert_index(levels, 3).alias("at"))
