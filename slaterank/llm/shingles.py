@@ -299,9 +299,13 @@ def _kept_together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = (row for batch in batches for row in zip(batch["key"], batch["a"], batch["size"], batch["bits"]))
     for _, group in groupby(rows, key=lambda row: row[0]):
         first = list(islice(group, LONG_LIST))
-        links = [(first[0][1], row[1]) for row in group]
-        links += [(first[0][1], row[1]) for row in first[1:]] if links else _chained(first)
+        more = (row[1] for row in group)
+        ids = list(islice(more, LONG_LIST))
+        links = ((first[0][1], row[1]) for row in first[1:]) if ids else _chained(first)
         yield pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+        while ids:
+            yield pd.DataFrame({"a": first[0][1], "b": ids}, dtype=np.int64)
+            ids = list(islice(more, LONG_LIST))
 
 
 def clusters(sets: list[np.ndarray]) -> np.ndarray:

@@ -269,3 +269,11 @@ def test_copies_of_a_long_article_are_no_template():
     for tag in ("article", "section"):
         pages = pd.DataFrame({"page_id": range(len(html)), "url": "u", "html": [h.replace("article", tag) for h in html]})
         assert main_text.extract(pages)["text"].tolist() == ["\n".join(body) for body in bodies]
+
+
+def test_links_of_a_long_list_come_in_slices(monkeypatch):
+    monkeypatch.setattr(shingles, "LONG_LIST", 10)
+    rows = pd.DataFrame({"key": 1, "a": range(95), "size": 9, "bits": [bytes(8)] * 95})
+    links = list(shingles._kept_together(iter([rows[:50], rows[50:]])))
+    assert max(map(len, links)) <= 10
+    assert pd.concat(links).sort_values("b").to_numpy().tolist() == [[0, i] for i in range(1, 95)]
