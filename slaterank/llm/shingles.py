@@ -12,7 +12,7 @@ have shingles in common at their rare ends, and the join treats them by size:
 
 The boundary between small and large is the one with the least estimated cost.
 Sets that meet are compared in full, each shipped once to the group it met.
-Shingles are compared by 64-bit hashes, in the last step by 32 of these bits.
+Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -344,14 +344,13 @@ def _linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = (row for batch in batches for row in zip(batch["group"], batch["set_id"], batch["shingles"]))
     for _, group in groupby(rows, key=lambda row: row[0]):
         ids, sets = zip(*{row[1]: row[2] for row in group}.items())
-        labels = clusters([np.frombuffer(s, dtype=np.uint32) for s in sets])
+        labels = clusters([np.frombuffer(s, dtype=np.uint64) for s in sets])
         yield pd.DataFrame({"a": np.array(ids)[labels], "b": ids}).query("a != b")
 
 
 def _with_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        short = [s.astype(np.uint32).tobytes() for s in shingle_sets(batch["text"])]
-        yield batch.drop(columns="text").assign(shingles=short)
+        yield batch.drop(columns="text").assign(shingles=[s.tobytes() for s in shingle_sets(batch["text"])])
 
 
 def _links(members: DataFrame, texts: DataFrame, stored: Stored) -> DataFrame:

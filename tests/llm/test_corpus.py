@@ -277,3 +277,10 @@ def test_links_of_a_long_list_come_in_slices(monkeypatch):
     links = list(shingles._kept_together(iter([rows[:50], rows[50:]])))
     assert max(map(len, links)) <= 10
     assert pd.concat(links).sort_values("b").to_numpy().tolist() == [[0, i] for i in range(1, 95)]
+
+
+def test_shingles_that_differ_in_their_upper_bits_are_different(monkeypatch):
+    low = np.arange(100, dtype=np.uint64)
+    monkeypatch.setattr(shingles, "shingle_sets", lambda texts: iter([low, low + np.uint64(1 << 40)]))
+    rows = pd.DataFrame({"group": 1, "set_id": [1, 2], "text": ["a", "b"]})
+    assert sum(map(len, shingles._linked(shingles._with_shingles(iter([rows]))))) == 0
