@@ -33,11 +33,18 @@ CHUNK = 64
 BORDER_SPREADS = 4.0
 
 
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each point, for some thousand points at a time."""
+    half = (centres**2).sum(1) / 2
+    parts = [points[i : i + BLOCK_VECTORS] for i in range(0, len(points), BLOCK_VECTORS)]
+    return np.concatenate([(part @ centres.T - half).argmax(1) for part in parts])
+
+
 def _centres(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     """k-means centres; the first ones are evenly spread rows."""
     centres = points[np.linspace(0, len(points) - 1, min(k, len(points))).astype(int)].copy()
     for _ in range(rounds):
-        nearest = (points @ centres.T - (centres**2).sum(1) / 2).argmax(1)
+        nearest = _nearest(points, centres)
         sizes = np.bincount(nearest, minlength=len(centres))
         sums = np.stack([np.bincount(nearest, column, len(centres)) for column in points.T], axis=1)
         centres[sizes > 0] = (sums[sizes > 0] / sizes[sizes > 0, None]).astype(points.dtype)
@@ -50,7 +57,7 @@ class Quantiser:
     def __init__(self, sample: np.ndarray, lists: int):
         self.centres = _centres(sample, lists)
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
-        residuals = sample - self.centres[self.nearest(sample)]
+        residuals = sample - self.centres[_nearest(sample, self.centres)]
         self.books = [_centres(residuals[:, part], CODES) for part in self.parts]
 
     def distances(self, vectors: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from bisect import bisect_left, insort
 
@@ -284,3 +285,12 @@ def test_shingles_that_differ_in_their_upper_bits_are_different(monkeypatch):
     monkeypatch.setattr(shingles, "shingle_sets", lambda texts: iter([low, low + np.uint64(1 << 40)]))
     rows = pd.DataFrame({"group": 1, "set_id": [1, 2], "text": ["a", "b"]})
     assert sum(map(len, shingles._linked(shingles._with_shingles(iter([rows]))))) == 0
+
+
+def test_fit_needs_no_matrix_of_all_points_and_centres():
+    points = np.random.default_rng(7).normal(size=(40000, 8)).astype(np.float32)
+    tracemalloc.start()
+    vectors.Quantiser(points, 1000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < points.itemsize * len(points) * 1000 / 2
