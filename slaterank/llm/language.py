@@ -91,7 +91,8 @@ def predict(text: Column, languages: list[str], table: np.ndarray, spark: SparkS
             rows.append((languages[int(total.argmax())], float(likely.max() / likely.sum())))
         return pd.DataFrame(rows, columns=["lang", "score"])
 
-    return best(text)
+    # Spark would otherwise repeat the prediction in every filter and column that uses it.
+    return best.asNondeterministic()(text)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -87,8 +87,12 @@ def with_ids(docs: DataFrame, ranks_file: str, end_id: int = END_ID) -> DataFram
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder.of(ranks.value)
-        for texts in batches:
-            yield pd.Series([encoder.encode(text or "") + end for text in texts], dtype=object)
+        try:
+            for texts in batches:
+                yield pd.Series([encoder.encode(text or "") + end for text in texts], dtype=object)
+        finally:
+            # Workers outlive their tasks; later stages need the room.
+            encoder.clear()
 
     return docs.select("doc_id", encode("text").alias("ids"))
 
@@ -167,10 +171,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """Where each piece of each document stands in the packed sequences, with a checksum of its ids."""
+def pack_documents(docs: DataFrame, ranks_file: str, keep_ids: bool = False) -> DataFrame:
+    """Where each piece of each document stands in the packed sequences, with a checksum of its ids.
+
+    With ``keep_ids``, column ``ids`` holds the ids themselves, as little-endian 32-bit words.
+    """
     pieces = cut_pieces(with_ids(docs, ranks_file)).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *["ids"] * keep_ids
     )
     return pack(Stored(docs.sparkSession, "packing").write(pieces))
 
