@@ -6,7 +6,12 @@ Stages run in order; each reads what the one before it wrote:
 2. near duplicates: one document of each group stays;
 3. personal data: replaced by pseudonyms of the same format;
 4. mixture: documents are repeated or thinned to their source's share;
-5. packing: documents are cut into pieces and placed in training sequences.
+5. packing: documents are cut into pieces of tokens and placed in training sequences.
+
+A row of the result is one piece: its token ids, its sequence and its place there.
+Null, empty and blank texts have no language and go with the first stage; no
+documents give no pieces. Of repeated rows one stays. Columns besides those of
+``documents`` pass through all stages but the last.
 """
 
 from __future__ import annotations
@@ -40,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), keep_ids=True)
 
 
 STAGES = [
