@@ -10,6 +10,7 @@ positions are dense, so the merge join compares two shifted columns.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -31,50 +32,48 @@ TOP_BUCKETS = 64
 # Upper-case letters become lower-case, tabs blanks, and whatever ends a piece a line feed.
 _LETTERS = bytes.maketrans(bytes(range(65, 91)) + b"\t.,;:!?\x0b\x0c\r", bytes(range(97, 123)) + b" " + b"\n" * 9)
 _EMPTY, _END = -2, -1
-_STATE = "words binary, word_keys binary, groups binary, group_keys binary, names binary, lengths binary"
+_STATE = "block long, words binary, names binary, lengths binary, groups binary, group_keys binary"
 _FOUND = "lang string, phrase string, size int, n long"
-_COLUMNS = [part.split()[0] for part in f"{blocks.ASKED}, {_STATE}, {_FOUND}".split(", ")]
+_COLUMNS = [part.split()[0] for part in f"{_STATE}, {_FOUND}".split(", ")]
 
 
 def _rows(found: list[dict]) -> pd.DataFrame:
     return pd.DataFrame([[row.get(column) for column in _COLUMNS] for row in found], columns=_COLUMNS, dtype=object)
 
 
-def _names(words: list[bytes]) -> dict:
-    return {"names": blocks.packed(np.frombuffer(b"".join(words), np.uint8)), "lengths": blocks.packed(np.array([len(w) for w in words], np.int32))}
+def _state(block: int, words: np.ndarray, names: list[bytes]) -> dict:
+    """A block's words in text order, as numbers of ``names``; a name is a language and a word."""
+    lengths = np.array([len(name) for name in names], np.int32)
+    arrays = {"words": words, "names": np.frombuffer(b"".join(names), np.uint8), "lengths": lengths}
+    return {"block": block} | {column: blocks.packed(array) for column, array in arrays.items()}
 
 
-def _encode(parts: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Blocks of numbered words, and what each asks about their counts."""
+def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Blocks of whole texts, and how many words of each language they have."""
 
-    def block(number: int, codes: list[np.ndarray], words: list[bytes]) -> pd.DataFrame:
+    def block(number: int, codes: list[np.ndarray], names: list[bytes]) -> pd.DataFrame:
         tokens = np.concatenate(codes)
         tokens = tokens[tokens != _EMPTY]
-        counts = np.bincount(tokens[tokens >= 0], minlength=len(words))
-        keys = pd.util.hash_array(np.array([*words, b""], object)[:-1], categorize=False)
-        langs, lang = np.unique(np.array([w.split(b"\n")[0] for w in words] or [b""]), return_inverse=True)
-        sizes = np.bincount(lang, counts, len(langs)) if words else []
-        state = {"block": number, "words": blocks.packed(tokens), "word_keys": blocks.packed(keys)}
-        totals = [{"block": number, "lang": l.decode(), "size": 0, "n": int(n)} for l, n in zip(langs, sizes)]
-        return _rows([state | _names(words), *totals, *blocks.asked(number, keys, counts, parts)])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = blocks.block_ids()
-        codes, size, words, numbers = [], 0, [], {}
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                if lang not in numbers:
-                    numbers[lang] = blocks.Numbers(words, {b"": _EMPTY, b"\n": _END}, lang.encode() + b"\n")
-                pieces = text.encode("utf-8", "surrogatepass").translate(_LETTERS).replace(b"\n", b" \n ")
-                codes += [*blocks.encoded(pieces, numbers[lang]), np.array([_END], np.int32)]
-                size += sum(map(len, codes[-2:]))
-                if size >= blocks.BLOCK_WORDS:
-                    yield block(next(ids), codes, words)
-                    codes, size, words, numbers = [], 0, [], {}
-        if codes:
-            yield block(next(ids), codes, words)
-
-    return run
+        sizes = Counter()
+        for name, n in zip(names, np.bincount(tokens[tokens >= 0], minlength=len(names)).tolist()):
+            sizes[name.split(b"\n")[0]] += n
+        return _rows([_state(number, tokens, names), *({"lang": lang.decode(), "size": 0, "n": n} for lang, n in sizes.items())])
+
+    ids = blocks.block_ids()
+    codes, size, names, numbers = [], 0, [], {}
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"]):
+            if lang not in numbers:
+                numbers[lang] = blocks.Numbers(names, {b"": _EMPTY, b"\n": _END}, lang.encode() + b"\n")
+            pieces = text.encode("utf-8", "surrogatepass").translate(_LETTERS).replace(b"\n", b" \n ")
+            found = blocks.encoded(pieces, numbers[lang])
+            codes += [*found, np.array([_END], np.int32)]
+            size += sum(map(len, found))
+            if size >= blocks.BLOCK_WORDS:
+                yield block(next(ids), codes, names)
+                codes, size, names, numbers = [], 0, [], {}
+    if codes:
+        yield block(next(ids), codes, names)
 
 
 def extend(words: np.ndarray, word_keys: np.ndarray, groups: np.ndarray, group_keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,44 +92,56 @@ def extend(words: np.ndarray, word_keys: np.ndarray, groups: np.ndarray, group_k
     return longer, blocks.mixed(group_keys[before], word_keys[last])
 
 
+def _candidates(state: pd.Series, size: int) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]:
+    """A block's words and names, and the occurrences and keys of its phrases of ``size`` words with frequent parts."""
+    words, ends = blocks.unpacked(state["words"], "int32"), np.cumsum(blocks.unpacked(state["lengths"], "int32")).tolist()
+    text = blocks.unpacked(state["names"], "uint8").tobytes()
+    names = [text[a:b] for a, b in zip([0, *ends], ends)]
+    keys = pd.util.hash_array(np.array([*names, b""], object)[:-1], categorize=False)
+    if size == 1:
+        return words, names, words, keys
+    before = (words, keys) if size == 2 else (blocks.unpacked(state["groups"], "int32"), blocks.unpacked(state["group_keys"], "uint64"))
+    return words, names, *extend(words, keys, *before, size - 1)
+
+
+def _ask(size: int, parts: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """What each block has to know about the counts of its phrases of ``size`` words."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, state in batch.iterrows():
+                _, _, groups, keys = _candidates(state, size)
+                yield pd.DataFrame(blocks.asked(state["block"], keys, np.bincount(groups[groups >= 0], minlength=len(keys)), parts))
+
+    return run
+
+
 def _kept(groups: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Occurrences of frequent groups, numbered anew."""
     number = np.append(np.where(frequent, np.cumsum(frequent) - 1, _END), _END).astype(np.int32)
     return number[np.maximum(groups, _END)]
 
 
-def _grow(size: int, longest: int, min_count: int, parts: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """Keep frequent phrases of ``size`` words and ask about those one word longer."""
+def _prune(size: int, min_count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Keep a block's occurrences of frequent phrases of ``size`` words, and tell how often it has each."""
 
     def run(state: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
-        row = state.iloc[0]
-        words, word_keys = blocks.unpacked(row["words"], "int32"), blocks.unpacked(row["word_keys"], "uint64")
-        text, ends = blocks.unpacked(row["names"], "uint8").tobytes(), np.cumsum(blocks.unpacked(row["lengths"], "int32")).tolist()
-        names = [text[a:b] for a, b in zip([0, *ends], ends)]
-        if size == 1:
-            groups, keys = words, word_keys
-        else:
-            before = blocks.unpacked(row["groups"], "int32"), blocks.unpacked(row["group_keys"], "uint64")
-            groups, keys = extend(words, word_keys, *before, size - 1)
+        words, names, groups, keys = _candidates(state.iloc[0], size)
         frequent = blocks.answered(answer, keys)[0] >= min_count
         groups, keys = _kept(groups, frequent), keys[frequent]
         if size == 1:
-            words, word_keys, names = groups, keys, [n for n, f in zip(names, frequent) if f]
+            words, names = groups, [name for name, often in zip(names, frequent) if often]
         starts = np.flatnonzero(groups >= 0)
         one = np.zeros(len(keys), np.int64)
         one[groups[starts]] = starts
-        counts = np.bincount(groups[starts], minlength=len(keys)).tolist()
-        found = []
-        for phrase, n in zip(words[one[:, None] + np.arange(size)].tolist(), counts):
+        after = _state(state["block"].iloc[0], words, names)
+        if size > 1:
+            after |= {"groups": blocks.packed(groups), "group_keys": blocks.packed(keys)}
+        found = [after]
+        for phrase, n in zip(words[one[:, None] + np.arange(size)].tolist(), np.bincount(groups[starts], minlength=len(keys)).tolist()):
             lang, first = names[phrase[0]].split(b"\n")
-            rest = [names[w][len(lang) + 1 :] for w in phrase[1:]]
+            rest = [names[word][len(lang) + 1 :] for word in phrase[1:]]
             found.append({"lang": lang.decode(), "phrase": b" ".join([first, *rest]).decode("utf-8", "replace"), "size": size, "n": n})
-        if size < longest:
-            longer, longer_keys = extend(words, word_keys, groups, keys, size)
-            amounts = np.bincount(longer[longer >= 0], minlength=len(longer_keys))
-            kept = {"words": words, "word_keys": word_keys, "groups": groups, "group_keys": keys}
-            found.append({"block": row["block"]} | {k: blocks.packed(v) for k, v in kept.items()} | _names(names))
-            found += blocks.asked(row["block"], longer_keys, amounts, parts)
         return _rows(found)
 
     return run
@@ -145,13 +156,13 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MA
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     parts = blocks.parts_for(texts)
     stored = Stored(docs.sparkSession, "phrases")
-    schema = f"{blocks.ASKED}, {_STATE}, {_FOUND}"
-    steps = [stored.write(texts.mapInPandas(_encode(parts), schema))]
+    steps = [stored.write(texts.mapInPandas(_encode, f"{_STATE}, {_FOUND}"))]
     for size in range(1, longest + 1):
-        answer = blocks.answers(steps[-1].where("part IS NOT NULL"))
-        state = steps[-1].where("words IS NOT NULL")
-        grown = state.groupBy("block").cogroup(answer.groupBy("block")).applyInPandas(_grow(size, longest, min_count, parts), schema)
-        steps.append(stored.write(grown))
+        state = steps[-1].where("block IS NOT NULL")
+        answer = blocks.answers(state.mapInPandas(_ask(size, parts), blocks.ASKED))
+        state = state.select("block", "words", "names", "lengths", "groups", "group_keys")
+        pruned = state.groupBy("block").cogroup(answer.groupBy("block")).applyInPandas(_prune(size, min_count), f"{_STATE}, {_FOUND}")
+        steps.append(stored.write(pruned))
     found = reduce(DataFrame.union, [step.where("size IS NOT NULL").select("lang", "phrase", "size", "n") for step in steps])
     # Blocks choose phrases by their keys; the words themselves decide here.
     counts = found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("size") == 0))
