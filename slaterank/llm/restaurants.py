@@ -27,7 +27,7 @@ from .storage import Stored, read_corpus
 SAMPLES = (1, 3)
 STRENGTH = 1.0
 PROPOSALS = 3
-ONE_BY_ONE = 64
+FEW = 16
 _LETTERS = bytes.maketrans(bytes(range(65, 91)) + b"\t\n\x0b\x0c\r", bytes(range(97, 123)) + b" " * 5)
 _EMPTY, _END = -2, 0
 _STATE = "block long, tokens binary, keys binary, ids binary, lengths binary, learn binary"
@@ -102,32 +102,60 @@ def _chance(keys: np.ndarray, seed: int) -> np.ndarray:
     return (blocks.mixed(keys, seed) >> np.uint64(11)) / float(1 << 53)
 
 
+def _ways(customers: int, discount: float) -> list[float]:
+    """Weight of all seatings of so many customers at 1, 2, ... tables (generalised Stirling numbers)."""
+    ways = [1.0]
+    for seated in range(1, customers):
+        joined = [w * (seated - discount * (t + 1)) for t, w in enumerate(ways)] + [0.0]
+        ways = [j + opened for j, opened in zip(joined, [0.0, *ways])]
+    return ways
+
+
 def seat(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, discount: float, seed: int) -> np.ndarray:
-    """Tables that each word's ``customers`` take when they enter their restaurant one after another.
+    """Tables that each word's ``customers`` take in their restaurant, drawn given everything else.
 
     A customer opens a table in proportion to ``weight``, the parent's
     probability of the word times what the restaurant gives to new tables, and
-    joins one in proportion to the customers there less the discount. Later
-    proposals replace the first by the ratio of their probabilities. Beyond
-    ``ONE_BY_ONE`` customers enter in groups of an eighth of those seated.
+    joins one in proportion to the customers there less the discount. Up to
+    ``FEW`` customers, the number of tables is drawn from all their seatings;
+    more of them enter one after another, see :func:`_enter`.
     """
     chosen = (customers > 0).astype(np.int64)
-    many = np.flatnonzero(customers > 1)
-    keys, customers, weight = keys[many], customers[many], np.broadcast_to(weight, len(chosen))[many]
-    best = np.full(len(many), np.inf)
+    weight = np.broadcast_to(weight, len(chosen))
+    for size in range(2, FEW + 1):
+        at = np.flatnonzero(customers == size)
+        here, power, below = weight[at], 1.0, [0.0]
+        for ways in _ways(size, discount):
+            below.append(below[-1] + ways * power)
+            power = power * here
+        limit = _chance(keys[at], seed) * below[-1]
+        for reached in below[1:-1]:
+            chosen[at] += reached <= limit
+    many = np.flatnonzero(customers > FEW)
+    chosen[many] = _enter(keys[many], customers[many], weight[many], discount, seed)
+    return chosen
+
+
+def _enter(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, discount: float, seed: int) -> np.ndarray:
+    """Tables of customers that enter one after another, in groups of an eighth of those already seated.
+
+    That prefers some seatings, so later proposals replace the first by the
+    ratio of their weights.
+    """
+    chosen, best = np.ones(len(keys)), np.full(len(keys), np.inf)
     for proposal in range(PROPOSALS):
-        tables, order, at, seated, step = np.ones(len(many)), np.zeros(len(many)), np.arange(len(many)), 1, 0
+        tables, order, at, seated, step = np.ones(len(keys)), np.zeros(len(keys)), np.arange(len(keys)), 1, 0
         while len(at):
-            run = np.minimum(max(1, seated // 8) if seated >= ONE_BY_ONE else 1, customers[at] - seated)
+            group = max(1, seated // 8)
+            run = np.minimum(group, customers[at] - seated)
             room = weight[at] + seated + (run - 1) / 2 - discount * tables[at]
             order[at] += run * np.log(room)
             step += 1
             tables[at] += np.floor(run * weight[at] / room + _chance(keys[at], seed * 1000003 + proposal * 1009 + step))
-            seated += max(1, seated // 8) if seated >= ONE_BY_ONE else 1
+            seated += group
             at = at[customers[at] > seated]
         taken = (proposal == 0) | (np.log(_chance(keys, seed * 1000003 - proposal - 1) + 1e-300) < order - best)
-        chosen[many[taken]] = tables[taken]
-        best = np.where(taken, order, best)
+        chosen, best = np.where(taken, tables, chosen), np.where(taken, order, best)
     return chosen
 
 

@@ -112,7 +112,9 @@ def test_scores_count_exactly_and_beat_single_words(docs):
     assert found[max(found)].score == found[max(found) - 1].score
 
 
-def test_seats_follow_their_conditional_distribution(monkeypatch):
+@pytest.mark.parametrize("few", [restaurants.FEW, 1])
+def test_seats_follow_their_conditional_distribution(monkeypatch, few):
+    monkeypatch.setattr(restaurants, "FEW", few)
     monkeypatch.setattr(restaurants, "PROPOSALS", 10)
     customers, weight, discount = 6, 0.7, 0.5
     ways = {(1,): 1.0}
