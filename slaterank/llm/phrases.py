@@ -123,12 +123,13 @@ def _kept(groups: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def _prune(size: int, min_count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """Keep a block's occurrences of frequent phrases of ``size`` words, and tell how often it has each."""
+    """Keep a block's occurrences of frequent phrases of ``size`` words, and name those that it is the one to count."""
 
     def run(state: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
         words, names, groups, keys = _candidates(state.iloc[0], size)
-        frequent = blocks.answered(answer, keys)[0] >= min_count
-        groups, keys = _kept(groups, frequent), keys[frequent]
+        totals, first = blocks.answered(answer, keys)
+        frequent = totals >= min_count
+        groups, keys, totals, first = _kept(groups, frequent), keys[frequent], totals[frequent], first[frequent]
         if size == 1:
             words, names = groups, [name for name, often in zip(names, frequent) if often]
         starts = np.flatnonzero(groups >= 0)
@@ -138,7 +139,7 @@ def _prune(size: int, min_count: int) -> Callable[[pd.DataFrame, pd.DataFrame],
         if size > 1:
             after |= {"groups": blocks.packed(groups), "group_keys": blocks.packed(keys)}
         found = [after]
-        for phrase, n in zip(words[one[:, None] + np.arange(size)].tolist(), np.bincount(groups[starts], minlength=len(keys)).tolist()):
+        for phrase, n in zip(words[one[first][:, None] + np.arange(size)].tolist(), totals[first].tolist()):
             lang, first = names[phrase[0]].split(b"\n")
             rest = [names[word][len(lang) + 1 :] for word in phrase[1:]]
             found.append({"lang": lang.decode(), "phrase": b" ".join([first, *rest]).decode("utf-8", "replace"), "size": size, "n": n})
@@ -150,8 +151,9 @@ def _prune(size: int, min_count: int) -> Callable[[pd.DataFrame, pd.DataFrame],
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MAX_WORDS) -> DataFrame:
     """``lang, phrase, size, n`` for all phrases of up to ``longest`` words that occur ``min_count`` times in a language.
 
-    Phrases lie within a piece; overlapping occurrences count. Rows of ``size``
-    0 without a phrase hold the number of words per language.
+    Phrases lie within a piece; overlapping occurrences count. Phrases are told
+    apart by 64-bit keys. Rows of ``size`` 0 without a phrase hold the number of
+    words per language.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     parts = blocks.parts_for(texts)
@@ -164,9 +166,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MA
         pruned = state.groupBy("block").cogroup(answer.groupBy("block")).applyInPandas(_prune(size, min_count), f"{_STATE}, {_FOUND}")
         steps.append(stored.write(pruned))
     found = reduce(DataFrame.union, [step.where("size IS NOT NULL").select("lang", "phrase", "size", "n") for step in steps])
-    # Blocks choose phrases by their keys; the words themselves decide here.
-    counts = found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("size") == 0))
-    return stored.write(counts)
+    return stored.write(found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")))
 
 
 def _wide(column: str) -> F.Column:
