@@ -103,21 +103,27 @@ def asked(block: int, keys: np.ndarray, amounts: np.ndarray, parts: int) -> Iter
 
 
 def answers(
-    asking: DataFrame, dtype: str = "int64", columns: int = 1, measure: Callable[[np.ndarray, np.ndarray], Iterable[float]] | None = None
+    asking: DataFrame,
+    columns: int = 1,
+    derive: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+    measure: Callable[[np.ndarray, np.ndarray], Iterable[float]] | None = None,
 ) -> DataFrame:
     """Totals of all blocks for every key that a block asks about.
 
     ``first`` tells for which keys the block is the one to count them, so that
-    sums over blocks take every key once. ``measure(keys, totals)`` may add up
-    figures over the distinct keys of a part.
+    sums over blocks take every key once. ``derive(keys, totals)`` may add
+    columns to the answer, and ``measure(keys, totals)`` add up figures over the
+    distinct keys of a part.
     """
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block")
         keys = [unpacked(k, "uint64") for k in rows["keys"]]
-        amounts = np.concatenate([unpacked(a, dtype) for a in rows["amounts"]]).reshape(-1, columns)
+        amounts = np.concatenate([unpacked(a, "int64") for a in rows["amounts"]]).reshape(-1, columns)
         distinct, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        totals = np.stack([np.bincount(at, amounts[:, c], len(distinct)) for c in range(columns)], 1).astype(dtype)
+        totals = np.stack([np.bincount(at, amounts[:, c], len(distinct)) for c in range(columns)], 1).astype(np.int64)
+        if derive:
+            totals = np.hstack([totals, derive(distinct, totals)])
         chosen = np.zeros(len(at), bool)
         chosen[first] = True
         figures = list(measure(distinct, totals)) if measure else []
@@ -130,14 +136,14 @@ def answers(
     return asking.select("block", "part", "keys", "amounts").groupBy("part").applyInPandas(add_up, ANSWERED)
 
 
-def answered(rows: pd.DataFrame, keys: np.ndarray, dtype: str = "int64", columns: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def answered(rows: pd.DataFrame, keys: np.ndarray, columns: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """A block's totals and ``first`` flags in the order of its ``keys``."""
     rows = rows.sort_values("part")
     order = np.argsort(keys, kind="stable")
-    totals = np.empty((len(keys), columns), dtype)
+    totals = np.empty((len(keys), columns), np.int64)
     first = np.empty(len(keys), bool)
     if len(keys):
-        totals[order] = np.concatenate([unpacked(t, dtype) for t in rows["totals"]]).reshape(-1, columns)
+        totals[order] = np.concatenate([unpacked(t, "int64") for t in rows["totals"]]).reshape(-1, columns)
         first[order] = np.concatenate([unpacked(f, "bool") for f in rows["first"]])
     return (totals if columns > 1 else totals[:, 0]), first
 

@@ -26,7 +26,7 @@ from .storage import Stored, read_corpus
 
 SAMPLES = (1, 3)
 STRENGTH = 1.0
-PROPOSALS = 3
+PROPOSALS = 2
 FEW = 16
 _LETTERS = bytes.maketrans(bytes(range(65, 91)) + b"\t\n\x0b\x0c\r", bytes(range(97, 123)) + b" " * 5)
 _EMPTY, _END = -2, 0
@@ -137,7 +137,7 @@ def seat(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, discount:
 
 
 def _enter(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, discount: float, seed: int) -> np.ndarray:
-    """Tables of customers that enter one after another, in groups of an eighth of those already seated.
+    """Tables of customers that enter one after another, in groups of a quarter of those already seated.
 
     That prefers some seatings, so later proposals replace the first by the
     ratio of their weights.
@@ -146,7 +146,7 @@ def _enter(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, discount
     for proposal in range(PROPOSALS):
         tables, order, at, seated, step = np.ones(len(keys)), np.zeros(len(keys)), np.arange(len(keys)), 1, 0
         while len(at):
-            group = max(1, seated // 8)
+            group = max(1, seated // 4)
             run = np.minimum(group, customers[at] - seated)
             room = weight[at] + seated + (run - 1) / 2 - discount * tables[at]
             order[at] += run * np.log(room)
@@ -159,29 +159,28 @@ def _enter(keys: np.ndarray, customers: np.ndarray, weight: np.ndarray, discount
     return chosen
 
 
-def _parent(keys: np.ndarray, guests: np.ndarray, sizes: list[int], totals: list[float], discount: float, sample: int) -> np.ndarray:
-    """Probability of words in the shared restaurant, from the ``guests`` that the contexts' tables sent."""
-    customers, tables = totals
-    seats = seat(keys, guests, discount, discount, sample)
-    base = (STRENGTH + discount * tables) / (sizes[1] + 1)
-    return (guests - discount * seats + base) / (STRENGTH + customers)
-
-
 def _discount(once: float, twice: float) -> float:
     return min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
 
 
 class Model:
-    """Figures that all blocks share in a sweep."""
+    """Figures that all blocks share in a sweep.
+
+    A word's sums hold, for each sample, the tables that it has as a context,
+    then the guests that contexts sent for it to the parent, then the tables
+    that serve these there.
+    """
 
     def __init__(self, sizes: list[float], samples: int = 0, totals: list[float] = ()):
         self.sizes, self.samples, self.totals = sizes, samples, list(totals)
         self.discount = _discount(*sizes[3:5])
 
-    def state(self, keys: np.ndarray, sums: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's tables as a context, and its probability in the parent, after one of the last sweep's samples."""
-        tables, guests = sums[:, 2 * sample], sums[:, 2 * sample + 1]
-        return tables, _parent(keys, guests, self.sizes, self.totals[2 * sample : 2 * sample + 2], self.discount, sample)
+    def parent(self, sums: np.ndarray, sample: int) -> np.ndarray:
+        """Probability of words in the shared restaurant after one of the last sweep's samples."""
+        guests, seats = sums[:, self.samples + sample], sums[:, 2 * self.samples + sample]
+        customers, tables = self.totals[self.samples + sample], self.totals[2 * self.samples + sample]
+        base = (STRENGTH + self.discount * tables) / (self.sizes[1] + 1)
+        return (guests - self.discount * seats + base) / (STRENGTH + customers)
 
 
 def _sweep(model: Model, samples: int, number: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
@@ -193,8 +192,8 @@ def _sweep(model: Model, samples: int, number: int) -> Callable[[pd.DataFrame, p
         keys = block.pair_keys()
         if model.samples:
             counts, own = blocks.unpacked(row["counts"], "int64"), blocks.unpacked(row["own"], "bool")
-            sums = blocks.answered(answer, block.keys, columns=2 * model.samples)[0]
-            tables, parent = model.state(block.keys, sums, model.samples - 1)
+            sums = blocks.answered(answer, block.keys, 3 * model.samples)[0]
+            tables, parent = sums[:, model.samples - 1], model.parent(sums, model.samples - 1)
         else:
             counts, own = blocks.answered(answer, np.concatenate([block.keys, keys]))
             own = own[words:]
@@ -216,25 +215,33 @@ def _ask_tables(samples: int, parts: int) -> Callable[[Iterator[pd.DataFrame]],
             for _, row in batch.iterrows():
                 block, own = Block(row), blocks.unpacked(row["own"], "bool")
                 seats = blocks.unpacked(row["tables"], "int64").reshape(-1, samples) * own[:, None]
-                sums = [np.bincount(side, seats[:, s], len(block.keys)) for s in range(samples) for side in (block.before, block.last)]
+                sums = [np.bincount(side, seats[:, s], len(block.keys)) for side in (block.before, block.last) for s in range(samples)]
                 yield pd.DataFrame(blocks.asked(row["block"], block.keys, np.stack(sums, 1).astype(np.int64), parts))
 
     return run
 
 
+def _parent_tables(samples: int, discount: float) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Seat the guests of each word in the parent, where every new table costs the same."""
+
+    def run(keys: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        return np.stack([seat(keys, sums[:, samples + s], discount, discount, s) for s in range(samples)], 1)
+
+    return run
+
+
 def _score(model: Model) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def run(state: pd.DataFrame, answer: pd.DataFrame) -> pd.DataFrame:
         row = state.iloc[0]
         block = Block(row)
         counts = blocks.unpacked(row["counts"], "int64")
         seats = blocks.unpacked(row["tables"], "int64").reshape(-1, model.samples)
-        sums = blocks.answered(answer, block.keys, columns=2 * model.samples)[0]
+        sums = blocks.answered(answer, block.keys, 3 * model.samples)[0]
         own, pairs = counts[: len(block.keys)], counts[len(block.keys) :]
         room = STRENGTH + own[block.before]
         chance = np.zeros(len(pairs))
         for sample in range(model.samples):
-            tables, parent = model.state(block.keys, sums, sample)
-            new = (STRENGTH + model.discount * tables[block.before]) * parent[block.last]
+            new = (STRENGTH + model.discount * sums[block.before, sample]) * model.parent(sums, sample)[block.last]
             chance += (pairs - model.discount * seats[:, sample] + new) / room / model.samples
         base = np.log10((own + 1) / (model.sizes[0] + model.sizes[1] + 1))
         starts = np.cumsum(block.lengths) - block.lengths
@@ -271,15 +278,10 @@ def score_texts(docs: DataFrame, learn: Column, samples: tuple[int, ...] = SAMPL
         seated = stored.write(state.groupBy("block").cogroup(answer.groupBy("block")).applyInPandas(sweep, _SEATED))
         stored.drop(state)
         stored.drop(answer)
-        discount = model.discount
-
-        def figures(keys: np.ndarray, sums: np.ndarray, drawn: int = drawn, discount: float = discount) -> list[int]:
-            guests = [sums[:, 2 * s + 1] for s in range(drawn)]
-            return [x for s, g in enumerate(guests) for x in (g.sum(), seat(keys, g, discount, discount, s).sum())]
-
         asking = seated.mapInPandas(_ask_tables(drawn, parts), blocks.ASKED)
-        state, answer = seated, stored.write(blocks.answers(asking, columns=2 * drawn, measure=figures))
-        model = Model(model.sizes, drawn, blocks.measures(answer) or [0] * 2 * drawn)
+        seats = _parent_tables(drawn, model.discount)
+        state, answer = seated, stored.write(blocks.answers(asking, 2 * drawn, seats, lambda keys, totals: totals.sum(axis=0)))
+        model = Model(model.sizes, drawn, blocks.measures(answer) or [0] * 3 * drawn)
     scores = state.groupBy("block").cogroup(answer.groupBy("block")).applyInPandas(_score(model), _SCORES)
     return scores.withColumn("train_tokens", F.lit(int(model.sizes[0])).cast("long"))
 
