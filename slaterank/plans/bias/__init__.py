@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
+import os
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ...operators import exploit as X
 from ...operators import propensity as P
 from ...operators.signals import ITEM_CTR_PRIOR
 from ...functions import flag, safe_ratio, smoothed_rate
-from ..common import impressions, train_rows
+from ...sources.outputs import output_folder, read_table, write_table
+from ..common import impressions, listings, train_rows
 
 def position_ctr(spark: SparkSession, folder: str) -> DataFrame:
     """Explore click-through rate and impressions per position."""
@@ -106,7 +110,46 @@ def propensity_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return P.propensity_intervals(train_rows(log)).orderBy("position")
 
 
+def swap_intervention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Training-day propensities from neighbouring positions of ranked pages, beside the explore curve."""
+    train = train_rows(impressions(spark, folder, "position_bias"))
+    try:
+        explore = P.fit_propensity_curve(train)
+    except ValueError:
+        explore = None
+    return X.swap_curve(spark, train, explore)
+
+
+def propensity_by_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Training-day explore propensities for small, middling and large markets."""
+    return X.propensity_by_market(train_rows(impressions(spark, folder, "position_bias")), listings(spark, folder))
+
+
+def exploit_click_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Examination per position, fitted together with each listing's appeal on ranked training-day pages.
+
+    Each listing's attractiveness is written to the table ``attractiveness``;
+    a rerun replaces it.
+    """
+    out, number = output_folder(spark, "exploit_click_model", folder), count()
+
+    def store(table: DataFrame) -> DataFrame:
+        # A state is still read while the next one is written.
+        path = os.path.join(out, f"state-{next(number)}")
+        write_table(table, path)
+        return read_table(spark, path, schema=table.schema)
+
+    curve, appeal = X.fit_click_model(train_rows(impressions(spark, folder, "position_bias")), store)
+    write_table(appeal, os.path.join(out, "attractiveness"))
+    first = next((theta for position, theta, _ in curve if position == 1), None)
+    rows = [(p, min(theta / first, 1.0) if first else None, n) for p, theta, n in curve]
+    return spark.createDataFrame(rows, P.CURVE_SCHEMA)
+
+
 __all__ = [
+    "exploit_click_model",
+    "propensity_by_market",
+    "swap_intervention_curve",
     "cascade_click_check",
     "propensity_intervals",
     "clip_sensitivity",

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ...functions import flag, safe_ratio, smoothed_rate
+from ...operators import history as H
 from ...operators import signals as S
+from ...operators.quality import drop_copies
 from ...operators.split import split_counts
 from ...sources import IMPRESSION_COLUMNS
+from ...sources.outputs import output_folder, read_table, write_table
 from ..common import CUT, impressions, listings, train_rows
 from .incremental import incremental_item_statistics
 
@@ -21,6 +24,7 @@ __all__ = [
     "incremental_item_statistics",
     "item_cold_start",
     "item_statistics",
+    "point_in_time_features",
     "price_rank",
     "price_ratio",
     "serving_user_features",
@@ -78,6 +82,16 @@ def price_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return S.with_price_ratio(log).select("search_id", "item_id", "price", "price_ratio_search")
 
 
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct row with its features as they were known when its page was served; written by day for training."""
+    needed = ["search_id", "item_id", "user_id", "day", "ts", "clicked"]
+    log = drop_copies(impressions(spark, folder, "build_features"))
+    found = H.point_in_time_features(log).select(*needed, *S.FEATURE_COLS)
+    path = output_folder(spark, "point_in_time_features", folder)
+    write_table(found, path, ("day",))
+    return read_table(spark, path, [*needed, *S.FEATURE_COLS], schema=found.schema)
+
+
 def featured_log(spark: SparkSession, folder: str) -> DataFrame:
     """The whole log with the five features, item rates fitted on training days."""
     log = impressions(spark, folder, "build_features")
