@@ -1,7 +1,7 @@
 """Command-line entry points, for ``spark-submit`` or ``python -m slaterank``.
 
 ``experiment`` runs the whole ranking experiment on an impression log with
-parameters from the command line and writes counts, curve and metrics to an
+parameters from the command line and writes counts, curve, metrics and settings to an
 output folder (replacing an earlier run). ``job`` runs one job of
 :mod:`slaterank.plans` over a folder of tables and writes its result.
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
@@ -39,7 +39,7 @@ def parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
     exp = sub.add_parser("experiment", help="run the whole ranking experiment")
     exp.add_argument("--log", required=True, help="impression log (Parquet file or folder)")
-    exp.add_argument("--out", required=True, help="folder for counts, curve and metrics")
+    exp.add_argument("--out", required=True, help="folder for counts, curve, metrics and settings")
     exp.add_argument("--days", type=int, default=30)
     exp.add_argument("--train-frac", type=float, default=0.8)
     exp.add_argument("--clip", type=float, default=0.05)

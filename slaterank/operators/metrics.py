@@ -67,14 +67,16 @@ def per_search_quality(
     orderings: Mapping[str, str | Column],
     k: int = DEFAULT_K,
     keys: Sequence[str] = ("search_id",),
+    others: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per search with ``dcg_<name>``, ``idcg`` and ``rr_<name>`` per ordering.
 
     ``rr_<name>`` is ``1 / rank`` of the first grade-2 row, null when the page has none.
-    ``keys`` are the page key plus attributes that are constant within a page.
+    ``keys`` are the page key plus attributes that are constant within a page;
+    ``others`` are further aggregates of the page's rows.
     """
     ranked = _ranked(df, orderings, keys)
-    aggs = [F.sum(gain_at(F.col("_rank_ideal"), k)).alias("idcg")]
+    aggs = [*others, F.sum(gain_at(F.col("_rank_ideal"), k)).alias("idcg")]
     for name in orderings:
         r = F.col(f"_rank_{name}")
         aggs.append(F.sum(gain_at(r, k)).alias(f"dcg_{name}"))
@@ -228,3 +230,36 @@ def ndcg_by_group(df: DataFrame, score: str | Column, group_cols: Sequence[str],
         .groupBy(*group_cols)
         .agg(F.avg(ratio).alias(f"ndcg_at_{k}"), F.count(ratio).alias("searches"))
     )
+
+
+def paired_differences(df: DataFrame, orderings: Sequence[str], k: int = DEFAULT_K) -> DataFrame:
+    """Mean NDCG@k difference of every ordering to each earlier one, with errors that allow for heavy users.
+
+    Both orderings of a pair are measured on the same searches. Searches of one
+    user aren't independent, so the error adds up each user's deviations before
+    squaring them. ``low`` and ``high`` bound the 95% interval; with a single
+    user there is no error. Without a search with a positive ideal DCG there
+    are no rows.
+    """
+    per = per_search_quality(df, {n: n for n in orderings}, k, others=[F.min("user_id").alias("user_id")]).where("idcg > 0")
+    pairs = [(a, b) for i, a in enumerate(orderings) for b in orderings[:i]]
+    sums = [F.sum((F.col(f"dcg_{a}") - F.col(f"dcg_{b}")) / F.col("idcg")).alias(f"d{i}") for i, (a, b) in enumerate(pairs)]
+    users = per.groupBy("user_id").agg(F.count("*").alias("n"), *sums)
+    # The squares of d - n * mean, multiplied out, need no second pass for the mean.
+    parts = [F.sum("n").alias("searches"), F.count("*").alias("users"), F.sum(F.col("n") * F.col("n")).alias("nn")]
+    for i in range(len(pairs)):
+        d = F.col(f"d{i}")
+        parts += [F.sum(d).alias(f"s{i}"), F.sum(d * d).alias(f"ss{i}"), F.sum(d * F.col("n")).alias(f"sn{i}")]
+    total = users.agg(*parts).where("searches > 0")
+    rows = []
+    for i, (a, b) in enumerate(pairs):
+        mean = F.col(f"s{i}") / F.col("searches")
+        squares = F.col(f"ss{i}") - 2 * mean * F.col(f"sn{i}") + mean * mean * F.col("nn")
+        error = F.when(F.col("users") > 1, F.sqrt(F.greatest(squares, F.lit(0.0))) / F.col("searches"))
+        rows.append(
+            F.struct(
+                F.lit(a).alias("ordering"), F.lit(b).alias("baseline"), "searches", "users", mean.alias("difference"),
+                error.alias("std_error"), (mean - 1.96 * error).alias("low"), (mean + 1.96 * error).alias("high"),
+            )
+        )
+    return total.select(F.inline(F.array(*rows)))

@@ -21,10 +21,12 @@ from ...operators import propensity as P
 from ...operators import signals as S
 from ...operators.ordering import value_ranks
 from ...operators.split import split_counts
-from ...sources import table_path
+from ...sources import stage_columns, table_path
 from ...sources.outputs import output_folder, read_table, write_table
-from ..common import CUT, eval_rows, impressions, train_rows, with_popularity
+from ..common import CUT, eval_rows, impressions, listings, searches, train_rows, with_popularity
+from .backtest import backtest
 from .experiment import ExperimentConfig, featured_log, run_experiment
+from .serving import rank_markets
 
 SCORED_COLUMNS = ["search_id", "item_id", "day", "grade", *S.FEATURE_COLS, "score"]
 IMPORTANCE_SCHEMA = T.StructType(
@@ -39,8 +41,9 @@ IMPORTANCE_SCHEMA = T.StructType(
 
 def _model_path(spark: SparkSession, folder: str, weighted: bool, cfg: ExperimentConfig) -> str:
     """Where the model for these settings and this state of the log is registered."""
-    log = impressions(spark, folder)
-    state = tuple(log.agg(F.count("*"), F.max("logged_at"), F.sum(F.col("clicked").cast("int")), F.sum("item_id")).first())
+    log = impressions(spark, folder, "experiment")
+    row = F.xxhash64(*stage_columns("experiment")).cast("decimal(38,0)")
+    state = tuple(map(str, log.agg(F.count("*"), F.sum(row)).first()))
     digest = hashlib.sha1(repr((asdict(cfg.model), cfg.cut, cfg.clip, state)).encode()).hexdigest()[:10]
     name = f"{'ips' if weighted else 'plain'}-{digest}"
     return os.path.join(output_folder(spark, "models", folder), name)
@@ -128,6 +131,33 @@ def reranker_by_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return M.compare_orderings(scored, orderings, cfg.k, group_cols=("is_explore",))
 
 
+def ordering_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Paired NDCG@10 differences between all four orderings on held-out days, with confidence intervals."""
+    cfg = ExperimentConfig()
+    ips = load_or_fit(spark, folder, True, cfg)
+    plain = load_or_fit(spark, folder, False, cfg)
+    scored = ML.score(plain, ML.score(ips, _held_out(spark, folder, cfg), "score_ips"), "score_plain")
+    return M.paired_differences(scored, ["prod_score", "item_ctr", "score_plain", "score_ips"], cfg.k)
+
+
+def rank_new_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """The best twenty listings of the market for every search of the held-out days; a rerun replaces the pages."""
+    cfg = ExperimentConfig()
+    model = load_or_fit(spark, folder, True, cfg)
+    log = impressions(spark, folder, "experiment")
+    requests = searches(spark, folder).filter(F.col("day") >= cfg.cut)
+    pages = rank_markets(model, requests, listings(spark, folder), log, S.item_statistics(train_rows(log, cfg.cut)))
+    path = os.path.join(output_folder(spark, "rank_new_searches", folder), "pages")
+    write_table(pages, path)
+    return read_table(spark, path, schema=pages.schema)
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """NDCG@10 and MRR of three orderings in the six days after days 12, 18 and 24, the model refitted each time."""
+    log = impressions(spark, folder, "experiment")
+    return backtest(log, (12, 18, 24), 6, output_folder(spark, "walk_forward_backtest", folder)).metrics
+
+
 def weighted_reranker_ndcg(spark: SparkSession, folder: str) -> DataFrame:
     """NDCG@10 on held-out days of the IPS-weighted click model's scores."""
     cfg = ExperimentConfig()
@@ -234,6 +264,8 @@ __all__ = [
     "fit_and_save",
     "load_or_fit",
     "model_comparison",
+    "ordering_significance",
+    "rank_new_searches",
     "ranking_experiment",
     "reranked_pages",
     "reranker_by_traffic",
@@ -243,5 +275,6 @@ __all__ = [
     "score_impressions",
     "train_reranker",
     "train_reranker_unweighted",
+    "walk_forward_backtest",
     "weighted_reranker_ndcg",
 ]

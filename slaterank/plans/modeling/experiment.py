@@ -4,15 +4,15 @@ Steps: check the log's columns; split by day; fit the propensity curve and
 item statistics on training days; attach IPS weights and the five features
 to the whole log (history before split); fit a weighted and an unweighted
 click model on training rows; score held-out rows; compare four orderings.
-Counts, curve and metrics are written to an output folder, replacing any
-earlier run.
+Counts, curve, metrics and settings are written to an output folder,
+replacing any earlier run.
 """
 
 from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -29,7 +29,7 @@ from ...sources.outputs import read_table, write_table
 
 # Columns the experiment keeps after features are built.
 EXPERIMENT_COLUMNS = [
-    "search_id", "item_id", "position", "day", "is_explore", "grade", "prod_score", "clicked", "ips_weight",
+    "search_id", "user_id", "item_id", "position", "day", "is_explore", "grade", "prod_score", "clicked", "ips_weight",
     *S.FEATURE_COLS,
 ]
 
@@ -49,13 +49,25 @@ class ExperimentConfig:
         return train_cut(self.days, self.train_frac)
 
 
+    def settings(self) -> dict:
+        """All parameters of a run, by name."""
+        return {"cut": self.cut, "clip": self.clip, "k": self.k, "days": self.days, "train_frac": self.train_frac, **asdict(self.model)}
+
+
+SETTINGS_SCHEMA = (
+    "cut int, clip double, k int, days int, train_frac double, max_iter int, max_depth int, "
+    "subsampling_rate double, step_size double, seed long, max_bins int"
+)
+
+
 @dataclass
 class ExperimentResult:
-    """Split sizes, the propensity curve and one metrics row per ordering."""
+    """Split sizes, the propensity curve, one metrics row per ordering, and the parameters that led to them."""
 
     counts: DataFrame
     curve: DataFrame
     metrics: DataFrame
+    settings: DataFrame
 
     def to_dict(self) -> dict:
         """The three small tables as plain Python values."""
@@ -63,23 +75,25 @@ class ExperimentResult:
             "counts": {r["split"]: int(r["rows"]) for r in self.counts.collect()},
             "propensities": [r.asDict() for r in self.curve.orderBy("position").collect()],
             "metrics": {r["ordering"]: r.asDict() for r in self.metrics.collect()},
+            "settings": self.settings.first().asDict(),
         }
 
 
-RESULT_TABLES = ("counts", "curve", "metrics")
+RESULT_TABLES = ("counts", "curve", "metrics", "settings")
 
 
 def result_schemas(k: int = 10) -> dict[str, str]:
-    """Declared schemas of the three result tables."""
+    """Declared schemas of the result tables."""
     return {
         "counts": "split string, rows long",
         "curve": "position int, propensity double, impressions long",
         "metrics": f"ordering string, ndcg_at_{k} double, mrr double, ndcg_searches long, mrr_searches long",
+        "settings": SETTINGS_SCHEMA,
     }
 
 
 def write_results(result: ExperimentResult, path: str, fmt: str = "parquet") -> None:
-    """Write counts, curve and metrics as three tables under ``path``, replacing earlier ones."""
+    """Write counts, curve, metrics and settings as tables under ``path``, replacing earlier ones."""
     for name in RESULT_TABLES:
         write_table(getattr(result, name), os.path.join(path, name), fmt=fmt)
 
@@ -132,7 +146,8 @@ def run_experiment(
         featured.unpersist()
     metrics = spark.createDataFrame(metrics_rows, metrics.schema)
     counts = split_counts(log, cfg.cut).select("split", "rows")
-    result = ExperimentResult(counts=counts, curve=curve.to_frame(spark), metrics=metrics)
+    settings = spark.createDataFrame([cfg.settings()], SETTINGS_SCHEMA)
+    result = ExperimentResult(counts=counts, curve=curve.to_frame(spark), metrics=metrics, settings=settings)
     if out_dir is not None:
         write_results(result, out_dir, fmt)
         result = read_results(spark, out_dir, fmt, cfg.k)

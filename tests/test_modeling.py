@@ -154,7 +154,7 @@ def test_results_roundtrip_matches_sql(spark, request, which):
 
 @pytest.mark.parametrize("fmt", ["json", "parquet"])
 def test_results_tables_round_trip(spark, tmp_path, fmt):
-    from slaterank.plans.modeling.experiment import ExperimentResult, read_results, write_results
+    from slaterank.plans.modeling.experiment import SETTINGS_SCHEMA, ExperimentResult, read_results, write_results
 
     # Made-up result tables, including a NaN metric.
     result = ExperimentResult(
@@ -164,12 +164,14 @@ def test_results_tables_round_trip(spark, tmp_path, fmt):
             [("prod_score", 0.5, float("nan"), 2, 0)],
             "ordering string, ndcg_at_10 double, mrr double, ndcg_searches long, mrr_searches long",
         ),
+        settings=spark.createDataFrame([ExperimentConfig(clip=0.1).settings()], SETTINGS_SCHEMA),
     )
     path = str(tmp_path / "results")
     write_results(result, path, fmt)
     write_results(result, path, fmt)
     back = read_results(spark, path, fmt).to_dict()
     assert back["counts"] == {"train": 10, "eval": 3}
+    assert back["settings"] == ExperimentConfig(clip=0.1).settings()
     assert [(p["position"], p["propensity"]) for p in back["propensities"]] == [(1, 1.0), (2, 0.25)]
     m = back["metrics"]["prod_score"]
     assert m["ndcg_at_10"] == 0.5 and math.isnan(m["mrr"]) and m["mrr_searches"] == 0
