@@ -24,8 +24,8 @@ from .storage import Stored, read_corpus
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-# Words that a worker remembers, about 100 MB.
-KNOWN_WORDS = 400_000
+# Words that a worker remembers, about 15 MB.
+KNOWN_WORDS = 50_000
 # Split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLOT_SCHEMA = "length int, first_rank long, last_rank long, first_sequence long, each long, first_offset long"
