@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -33,18 +34,29 @@ DROPPED = frozenset(
 )
 CLOSED_BY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side-bar|footer|comments?|"
-    r"disqus|replies|cookies?|consent|notice|gdpr|popup|modal|newsletter|subscribe|share|sharing|social|related|"
-    r"recommend\w*|pagination|pager|toolbar|skip-link|widget)(?:$|[\s_\d-])",
-    re.IGNORECASE,
+TEXT_BLOCKS = CLOSED_BY_BLOCK | CLOSED_BY_SAME | {"blockquote", "pre", "figcaption", "caption"}
+_SIDE = (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|comments?|disqus|replies|cookies?|"
+    r"consent|notice|gdpr|popup|modal|newsletter|subscribe|share|sharing|social|related|recommend\w*|pagination|pager|toolbar|widget"
 )
-SITE_HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_\d-])", re.IGNORECASE)
+# A name speaks of what stands last in it: "cookie-notice", but not "notice-period" or "has-sidebar".
+_NAME = r"(?!(?:has|no|with|without)[-_])(?:[\w-]*[-_])?(?:{})(?:[-_](?:area|bar|block|box|container|inner|list|section|wrapper|\d+))*"
+SIDE_WORD = re.compile(_SIDE, re.IGNORECASE)
+SIDE_NAME = re.compile(_NAME.format(_SIDE), re.IGNORECASE)
+HEADER_NAME = re.compile(_NAME.format("header|masthead|topbar"), re.IGNORECASE)
+PARTS = ("article", "main")
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
 
 
+def is_side(tag: str, classes: list[str], name: str) -> bool:
+    """Whether an element's names call it boilerplate. Blocks of text need a class that says just that."""
+    if tag in TEXT_BLOCKS:
+        return any(map(SIDE_WORD.fullmatch, classes))
+    return tag not in ("html", "body", "main", "article") and any(map(SIDE_NAME.fullmatch, [*classes, name]))
+
+
 class Node:
-    """A block element, or a run of text with ``label`` ``#``."""
+    """A block element, or a run of text with ``label`` ``#``; ``dropped`` if it is boilerplate with all that it holds."""
 
     __slots__ = ("label", "tag", "text", "children", "dropped", "slot")
 
@@ -62,10 +74,11 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("root")
         self.open = [self.root]
         self.run: list[str] = []
+        self.parts = 0
 
     def end_run(self) -> None:
         if text := " ".join("".join(self.run).split()):
-            self.open[-1].children.append(Node("#", text=text, dropped=self.open[-1].dropped))
+            self.open[-1].children.append(Node("#", text=text))
         self.run.clear()
 
     def close(self) -> None:
@@ -79,9 +92,10 @@ class _TreeBuilder(HTMLParser):
         names = dict(attrs)
         if tag == "br":
             self.run.append(" ")
-        marked = f"{names.get('class') or ''} {names.get('id') or ''}".strip()
+        classes, name = (names.get("class") or "").split(), names.get("id") or ""
+        side = is_side(tag, classes, name)
         hidden = "hidden" in names or "display:none" in (names.get("style") or "").replace(" ", "")
-        if tag in VOID or (tag in INLINE and not hidden and not (marked and BOILERPLATE.search(marked))):
+        if tag in VOID or (tag in INLINE and not hidden and not side):
             return
         self.end_run()
         if tag not in INLINE:
@@ -89,16 +103,11 @@ class _TreeBuilder(HTMLParser):
                 self.open.pop()
             if self.open[-1].tag in CLOSED_BY_BLOCK or (tag in CLOSED_BY_SAME and self.open[-1].tag == tag):
                 self.open.pop()
-        within = any(n.tag in ("article", "main") for n in self.open)
-        dropped = (
-            self.open[-1].dropped
-            or tag in DROPPED
-            or hidden
-            or names.get("role") in SIDE_ROLES
-            or bool(marked and tag not in ("html", "body", "main", "article") and BOILERPLATE.search(marked))
-            or (not within and (tag == "header" or bool(SITE_HEADER.search(marked))))
-        )
-        node = Node(f"{tag}.{marked}", tag, dropped=dropped)
+        header = tag == "header" or any(map(HEADER_NAME.fullmatch, [*classes, name]))
+        dropped = tag in DROPPED or hidden or names.get("role") in SIDE_ROLES or side or (header and not self.parts)
+        # Ids are often a page's own; they say nothing about the template.
+        node = Node(" ".join([tag, *classes]), tag, dropped=dropped)
+        self.parts += tag in PARTS
         self.open[-1].children.append(node)
         self.open.append(node)
 
@@ -109,6 +118,7 @@ class _TreeBuilder(HTMLParser):
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag:
                 self.end_run()
+                self.parts -= sum(node.tag in PARTS for node in self.open[depth:])
                 del self.open[depth:]
                 return
             if tag in INLINE and self.open[depth].tag not in INLINE:
@@ -166,42 +176,61 @@ def _matches(nodes: list[Node], slots: list[Slot]) -> list[tuple[int, int]]:
     return pairs[:head] + middle[::-1] + pairs[head:]
 
 
-def align(node: Node, slot: Slot, count: bool) -> None:
+def align(tree: Node, template: Slot, count: bool) -> None:
     """Give the page's nodes their places in the template, which grows by those it lacks."""
-    node.slot = slot
-    if node.text and count:
-        slot.texts[node.text] += 1
-    found = dict(_matches(node.children, slot.children))
-    grown, done = [], 0
-    for i, child in enumerate(node.children):
-        if i in found:
-            grown += slot.children[done : found[i] + 1]
-            done = found[i] + 1
-        else:
-            grown.append(Slot(child.label))
-        align(child, grown[-1], count)
-    slot.children = grown + slot.children[done:]
-
-
-def _blocks(node: Node, pages: int = 0) -> list[str]:
-    """Texts below ``node`` without boilerplate and, if the template was built from ``pages``, without its texts."""
-    if node.dropped or (pages and node.text and node.slot.is_template(pages)):
-        return []
-    return [node.text] if node.text else [text for child in node.children for text in _blocks(child, pages)]
-
-
-def _main_parts(node: Node) -> list[Node]:
-    """The outermost articles, else the main element, else the whole page."""
-    def named(tag: str, at: Node) -> list[Node]:
-        if at.tag == tag:
-            return [] if at.dropped else [at]
-        return [part for child in at.children for part in named(tag, child)]
-
-    return named("article", node) or named("main", node) or [node]
+    waiting = [(tree, template)]
+    while waiting:
+        node, slot = waiting.pop()
+        node.slot = slot
+        if node.text and count:
+            slot.texts[node.text] += 1
+        found = dict(_matches(node.children, slot.children))
+        grown, done = [], 0
+        for i, child in enumerate(node.children):
+            if i in found:
+                grown += slot.children[done : found[i] + 1]
+                done = found[i] + 1
+            else:
+                grown.append(Slot(child.label))
+            waiting.append((child, grown[-1]))
+        slot.children = grown + slot.children[done:]
+
+
+def _walk(top: Node, enter: Callable[[Node], bool]) -> Iterator[Node]:
+    """Nodes below and including ``top`` in page order; only where ``enter`` holds, also what they hold."""
+    waiting = [top]
+    while waiting:
+        node = waiting.pop()
+        yield node
+        if enter(node):
+            waiting += reversed(node.children)
+
+
+def _main_parts(tree: Node) -> list[Node]:
+    """The outermost articles, else the main element, else the whole page.
+
+    Parts inside boilerplate count if there are no others: what holds the only
+    article isn't boilerplate, whatever its name.
+    """
+    for hidden in (False, True):
+        for tag in PARTS:
+            found = _walk(tree, lambda node: node.tag != tag and (hidden or not node.dropped))
+            if parts := [node for node in found if node.tag == tag and not node.dropped]:
+                return parts
+    return [tree]
 
 
 def _main_text(tree: Node, pages: int = 0) -> str:
-    return "\n".join(text for part in _main_parts(tree) for text in _blocks(part, pages))
+    """Texts of the main parts without boilerplate.
+
+    Outside articles, texts of a template that was built from ``pages`` are left out.
+    """
+    texts = []
+    for part in _main_parts(tree):
+        for node in _walk(part, lambda node: not node.dropped):
+            if node.text and not (pages and part.tag != "article" and node.slot.is_template(pages)):
+                texts.append(node.text)
+    return "\n".join(texts)
 
 
 def extract(pages: pd.DataFrame) -> pd.DataFrame:
@@ -226,7 +255,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     Hosts with many pages are cut into blocks of about ``BLOCK_PAGES`` pages,
     which are compared among themselves. Pages without a valid address are
-    compared with each other. Null, empty or text-free pages give an empty text.
+    compared with each other. Null, empty or text-free pages give an empty text;
+    repeated rows give a row each, and other columns don't matter.
     """
     host = F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit(""))
     named = pages.select("page_id", "url", "html", host.alias("host"))

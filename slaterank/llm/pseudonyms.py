@@ -10,9 +10,13 @@ are replaced by a keyed digest of the same shape.
 
 from __future__ import annotations
 
+import secrets
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.workspace import job_folder
 from .storage import read_corpus
 
 ROUNDS = 8
@@ -231,8 +235,20 @@ def hide_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key; texts hidden under different keys can't be linked."""
-    return spark.conf.get(KEY_SETTING, "slaterank")
+    """The session's key, else a random one that is drawn once per shared folder and kept there.
+
+    Whoever has the key can undo the pseudonyms, and texts hidden under
+    different keys can't be linked.
+    """
+    if key := spark.conf.get(KEY_SETTING, None):
+        return key
+    path = job_folder(spark, "pseudonym-key")
+    try:
+        kept = spark.read.schema("key string").parquet(path)
+    except AnalysisException:
+        spark.createDataFrame([(secrets.token_hex(32),)], "key string").coalesce(1).write.mode("ignore").parquet(path)
+        kept = spark.read.schema("key string").parquet(path)
+    return kept.agg(F.min("key")).first()[0]
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
