@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,6 @@ class Encoder(dict):
     """
 
     _blank_run = re.compile(r" (?:\s|\Z)")
-    _of_vocabulary: dict[int, Encoder] = {}
 
     def __init__(self, ranks: bytes):
         import tiktoken
@@ -54,14 +54,6 @@ class Encoder(dict):
             special_tokens={},
         )
 
-    @classmethod
-    def of(cls, ranks: bytes) -> Encoder:
-        """The encoder that this worker process keeps for a vocabulary."""
-        key = hash(ranks)
-        if key not in cls._of_vocabulary:
-            cls._of_vocabulary[key] = cls(ranks)
-        return cls._of_vocabulary[key]
-
     def _whole(self, text: str) -> bytes:
         return np.array(self._encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
@@ -86,13 +78,12 @@ def with_ids(docs: DataFrame, ranks_file: str, end_id: int = END_ID) -> DataFram
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder.of(ranks.value)
-        try:
-            for texts in batches:
-                yield pd.Series([encoder.encode(text or "") + end for text in texts], dtype=object)
-        finally:
-            # Workers outlive their tasks; later stages need the room.
-            encoder.clear()
+        encoder = Encoder(ranks.value)
+        for texts in batches:
+            yield pd.Series([encoder.encode(text or "") + end for text in texts], dtype=object)
+        # Workers outlive their tasks, and later stages need the room.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", encode("text").alias("ids"))
 
