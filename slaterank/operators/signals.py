@@ -1,16 +1,13 @@
-"""Leakage-safe model features.
-
-* Item rates are Beta-smoothed click and booking rates computed on training
-  days and attached to every row; listings without statistics get the prior.
-* A user's prior click rate covers strictly earlier seconds only, so a row
-  never sees its own page, another search in the same second, or the future.
-* Price features compare a listing's price with the rest of its page.
-
-The user history is a prefix sum over time per user. One very active account
-can own a large share of the log, so the history is never computed with a
-single window over the user's raw rows: rows are first reduced to one row per
-(user, second), prefix sums run inside (user, day) blocks, and block totals
-are carried forward with a second, tiny window over (user, day) rows.
+"""What the click model knows about a shown listing: five numbers per row.
+
+:func:`item_statistics` counts outcomes per listing, :func:`user_history` counts
+them per user up to each second, and the price functions look at one page.
+:func:`build_features` puts them together.
+
+An account with a large share of the log would fill one task if its rows were
+summed in a single window. They are therefore reduced to one row per user and
+second, summed inside (user, day) blocks, and only the blocks' totals are
+carried from day to day.
 """
 
 from __future__ import annotations
