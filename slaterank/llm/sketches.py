@@ -7,19 +7,26 @@ cell keeps a count and sums of what fell into it. Subtracting two fingerprints
 cell by cell leaves the passages that only one version has. A cell that holds a
 single one gives its digest away; taking that out of the other rows uncovers
 more, until all differing digests are recovered. If too many differ for that,
-the digests themselves are compared.
+both texts get tables four times as large, until it succeeds.
+
+Spark cuts and hashes the passages. The tables of a batch of texts are built and
+peeled together, as arrays.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 ROWS = 3
 WIDTH = 6
-PEELS = 8
+GROWTH = 4
+BATCH_PASSAGES = 1_000_000
 PASSAGE = r"(?:[^\s.!?]++[^\S\n]*+){1,4}+[.!?]*+|[.!?]++"
 
 
@@ -30,114 +37,124 @@ def passages(text: Column) -> Column:
     return F.coalesce(F.array_distinct(F.transform(trimmed, lambda p: F.xxhash64(p))), F.array().cast("array<bigint>"))
 
 
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def _place(digest: Column, row: int, width: int) -> Column:
-    """The digest's cell in a row, from 20 bits of its own per row."""
-    return F.shiftrightunsigned(digest, 20 * row).bitwiseAND((1 << 20) - 1) % width
-
-
-def _plus(cell: Column, digest: Column, count: Column) -> Column:
-    return F.struct(
-        (cell["n"] + count).alias("n"),
-        cell["digests"].bitwiseXOR(digest).alias("digests"),
-        cell["checks"].bitwiseXOR(F.hash(digest)).alias("checks"),
-    )
-
-
-def table(digests: Column, width: int) -> Column:
-    """Cells ``n, digests, checks`` of a set of digests, row after row."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("digests"), F.lit(0).alias("checks"))
-
-    def row(r: int) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(width - 1)),
-            lambda at: F.aggregate(
-                F.filter(digests, lambda d: _place(d, r, width) == at), empty, lambda cell, d: _plus(cell, d, F.lit(1))
-            ),
-        )
-
-    return F.concat(*map(row, range(ROWS)))
-
-
-def subtract(a: Column, b: Column) -> Column:
-    """Cells of what only one of two tables of equal width holds; counts are negative for ``b``."""
-    return F.zip_with(
-        a,
-        b,
-        lambda x, y: F.struct(
-            (x["n"] - y["n"]).alias("n"),
-            x["digests"].bitwiseXOR(y["digests"]).alias("digests"),
-            x["checks"].bitwiseXOR(y["checks"]).alias("checks"),
-        ),
-    )
-
-
-def peel(cells: Column, width: int) -> Column:
-    """All digests in a difference of tables, or null if they can't be recovered."""
-    def single(cell: Column) -> Column:
-        return (F.abs(cell["n"]) == 1) & (cell["checks"] == F.hash(cell["digests"]))
-
-    def without(cell: Column, at: Column, found: Column) -> Column:
-        here = F.filter(
-            found,
-            lambda f: reduce(
-                lambda other, r: F.when(at < (r + 1) * width, _place(f["digests"], r, width) + r * width).otherwise(other),
-                reversed(range(ROWS)),
-                F.lit(-1).cast("long"),
-            )
-            == at,
-        )
-        return F.aggregate(here, cell, lambda c, f: _plus(c, f["digests"], -f["n"]))
-
-    def turn(state: Column, _: Column) -> Column:
-        found = F.array_distinct(F.filter(state["cells"], single))
-        return _let(
-            found,
-            lambda f: F.when(F.size(f) == 0, state).otherwise(
-                F.struct(
-                    F.transform(state["cells"], lambda cell, at: without(cell, at, f)).alias("cells"),
-                    F.concat(state["digests"], F.transform(f, lambda x: x["digests"])).alias("digests"),
-                )
-            ),
-        )
-
-    start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("digests"))
-    done = F.aggregate(F.sequence(F.lit(1), F.lit(PEELS)), start, turn)
-    return _let(done, lambda s: F.when(F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["digests"] == 0)), s["digests"]))
-
-
-def differing(a: Column, b: Column, table_a: Column, table_b: Column) -> Column:
-    """Digests of the passages that only one of two texts has, from their fingerprints' cells if these suffice."""
-    return F.coalesce(peel(subtract(table_a, table_b), WIDTH), F.concat(F.array_except(a, b), F.array_except(b, a)))
-
-
-def likeness(a: Column, b: Column, table_a: Column, table_b: Column) -> Column:
+def _mixed(values: np.ndarray, seed: int) -> np.ndarray:
+    """A 64-bit hash of each value; every seed gives another one."""
+    x = values ^ np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
+
+
+class Tables:
+    """One table of ``ROWS`` times ``width`` cells for each of ``texts`` texts."""
+
+    def __init__(self, texts: int, width: int):
+        self.width = width
+        self.counts = np.zeros((texts, ROWS, width), np.int64)
+        self.digests = np.zeros((texts, ROWS, width), np.uint64)
+        self.checks = np.zeros((texts, ROWS, width), np.uint64)
+
+    def add(self, text: np.ndarray, digests: np.ndarray, times: np.ndarray | int = 1) -> Tables:
+        """Add each digest to the table of its text; ``times`` is negative to take it out."""
+        checks = _mixed(digests, 0)
+        for row in range(ROWS):
+            place = (_mixed(digests, self.width * ROWS + row) % np.uint64(self.width)).astype(np.int64)
+            at = (text * ROWS + row) * self.width + place
+            np.add.at(self.counts.reshape(-1), at, times)
+            np.bitwise_xor.at(self.digests.reshape(-1), at, digests)
+            np.bitwise_xor.at(self.checks.reshape(-1), at, checks)
+        return self
+
+    def subtract(self, other: Tables) -> Tables:
+        """Leave what only one of two texts has; counts are negative for the other's."""
+        self.counts -= other.counts
+        self.digests ^= other.digests
+        self.checks ^= other.checks
+        return self
+
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``text, digest`` of all that cells give away, and whether each table is empty after that."""
+        texts, found = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        more = True
+        while more:
+            more = False
+            for row in range(ROWS):
+                text, place = np.nonzero(np.abs(self.counts[:, row]) == 1)
+                digests = self.digests[text, row, place]
+                single = self.checks[text, row, place] == _mixed(digests, 0)
+                text, place, digests = text[single], place[single], digests[single]
+                if len(text):
+                    self.add(text, digests, -self.counts[text, row, place])
+                    texts.append(text)
+                    found.append(digests)
+                    more = True
+        return np.concatenate(texts), np.concatenate(found), ~(self.counts.any((1, 2)) | self.digests.any((1, 2)))
+
+
+def differences(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], pairs: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Recover the digests that only one text of each pair has.
+
+    ``a`` and ``b`` hold pair numbers and digests. Yields, for each width of
+    tables that was needed, the width and ``pair, digest`` of the pairs it solved.
+    """
+    left, width = np.arange(pairs), WIDTH
+    while len(left):
+        number = np.full(pairs, -1)
+        number[left] = np.arange(len(left))
+        a, b = (tuple(x[number[side[0]] >= 0] for x in side) for side in (a, b))
+        tables = [Tables(len(left), width).add(number[pair], digests) for pair, digests in (a, b)]
+        text, found, solved = tables[0].subtract(tables[1]).peel()
+        yield width, left[text[solved[text]]], found[solved[text]]
+        left, width = left[~solved], width * GROWTH
+
+
+def _sets(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sizes of the lists, and list number and value of every item."""
+    sizes = np.diff(lists.offsets.to_numpy())
+    return sizes, np.repeat(np.arange(len(lists)), sizes), lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def _slices(*columns: pa.ListArray) -> Iterator[list[pa.ListArray]]:
+    """The rows in slices of about ``BATCH_PASSAGES`` passages, to bound the memory of their tables."""
+    total = np.cumsum(sum(np.diff(c.offsets.to_numpy()).astype(np.int64) for c in columns))
+    cuts = np.flatnonzero(np.diff(total // BATCH_PASSAGES)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(total)]):
+        yield [c.slice(start, end - start) for c in columns]
+
+
+@F.arrow_udf(StringType())
+def fingerprint(digests: pa.Array) -> pa.Array:
+    """The smallest table of a set of digests as text: counts, digests and checks in hexadecimal."""
+    texts: list[str] = []
+    for (part,) in _slices(digests):
+        _, text, values = _sets(part)
+        cells = Tables(len(part), WIDTH).add(text, values)
+        fields = np.stack([cells.counts.view(np.uint64), cells.digests, cells.checks], 1).astype(">u8")
+        texts += [one.tobytes().hex() for one in fields]
+    return pa.array(texts, pa.string())
+
+
+@F.arrow_udf(DoubleType())
+def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     """Share of passages, 0 to 1, that two texts have in common; two texts without passages are alike."""
-    total = F.size(a) + F.size(b)
-    return F.when(total == 0, 1.0).otherwise(1 - F.size(differing(a, b, table_a, table_b)) / total)
-
-
-def written(cells: Column) -> Column:
-    """The fingerprint as text: count, digests and checks of each cell in hexadecimal."""
-    return F.array_join(F.transform(cells, lambda c: F.concat_ws(".", *[F.lower(F.hex(c[x].cast("long"))) for x in ("n", "digests", "checks")])), " ")
+    shares = [np.empty(0)]
+    for part in _slices(a, b):
+        (size_a, *of_a), (size_b, *of_b) = map(_sets, part)
+        differing = sum(np.bincount(pair, minlength=len(size_a)) for _, pair, _ in differences(tuple(of_a), tuple(of_b), len(size_a)))
+        shares.append(1 - differing / np.maximum(size_a + size_b, 1))
+    return pa.array(np.concatenate(shares), pa.float64())
 
 
 def compare_versions(rows: DataFrame, text: str, others: tuple[str, ...]) -> DataFrame:
     """Add ``fingerprint`` of column ``text``, and ``fingerprint_<other>`` and ``near_<other>`` for each other text column.
 
     ``near_<other>`` is 1 for texts with the same passages and 0 for texts
-    without a common one. Null and empty texts have the same fingerprint.
+    without a common one. Null and empty texts have the same fingerprint, and
+    so have repeated rows. Columns of ``rows`` with the added names are replaced.
     """
     names = (text, *others)
     sketched = rows.withColumns({f"_passages_{n}": passages(F.col(n)) for n in names})
-    sketched = sketched.withColumns({f"_table_{n}": table(F.col(f"_passages_{n}"), WIDTH) for n in names})
-    own = F.col(f"_passages_{text}"), F.col(f"_table_{text}")
-    added = {"fingerprint": written(own[1])}
+    added = {"fingerprint": fingerprint(f"_passages_{text}")}
     for n in others:
-        other = F.col(f"_passages_{n}"), F.col(f"_table_{n}")
-        added |= {f"fingerprint_{n}": written(other[1]), f"near_{n}": likeness(own[0], other[0], own[1], other[1])}
-    return sketched.withColumns(added).drop(*[f"_{kind}_{n}" for kind in ("passages", "table") for n in names])
+        added |= {f"fingerprint_{n}": fingerprint(f"_passages_{n}"), f"near_{n}": likeness(f"_passages_{text}", f"_passages_{n}")}
+    return sketched.withColumns(added).drop(*[f"_passages_{n}" for n in names])

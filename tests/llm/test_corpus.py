@@ -129,6 +129,24 @@ def test_fingerprints_recover_all_differences(corpus):
         assert r.near_same == 1.0 and r.fingerprint == r.fingerprint_same
 
 
+def test_larger_tables_recover_what_smaller_ones_cannot():
+    rng = np.random.default_rng(3)
+    sizes = [0, 1, 4, 30, 300, 20_000]
+    versions = []
+    for n in sizes:
+        common = rng.integers(0, 2**63, 50, dtype=np.uint64)
+        versions.append([np.concatenate([common, rng.integers(0, 2**63, m, dtype=np.uint64)]) for m in (n, n // 2)])
+    a, b = ((np.repeat(np.arange(len(sizes)), [len(v) for v in side]), np.concatenate(side)) for side in zip(*versions))
+    found, width_of = {i: [] for i in range(len(sizes))}, {}
+    for width, pair, digest in sketches.differences(a, b, len(sizes)):
+        for i, d in zip(pair.tolist(), digest.tolist()):
+            found[i].append(d)
+            width_of[i] = width
+    for i, (x, y) in enumerate(versions):
+        assert sorted(found[i]) == sorted(set(x.tolist()) ^ set(y.tolist()))
+    assert width_of[1] == sketches.WIDTH < width_of[3] < width_of[4] < width_of[5]
+
+
 def test_half_kept_short_texts_are_nearer_than_others(spark):
     rng = random.Random(5)
     texts = [sentence(rng, n) for n in range(14, 40)]
