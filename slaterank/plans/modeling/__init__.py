@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from ...functions import flag
 from ...operators import metrics as M
 from ...operators import model as ML
+from ...operators import pairs as PW
 from ...operators import propensity as P
 from ...operators import signals as S
 from ...operators.ordering import value_ranks
@@ -24,6 +25,7 @@ from ...operators.split import split_counts
 from ...sources import stage_columns, table_path
 from ...sources.outputs import output_folder, read_table, write_table
 from ..common import CUT, eval_rows, impressions, listings, searches, train_rows, with_popularity
+from ..ingest import prepare_training_log
 from .backtest import backtest
 from .experiment import ExperimentConfig, featured_log, run_experiment
 from .serving import rank_markets
@@ -54,12 +56,16 @@ def fit_and_save(spark: SparkSession, folder: str, weighted: bool, cfg: Experime
     _, featured = featured_log(train_rows(impressions(spark, folder, "experiment"), cfg.cut), cfg)
     train = ML.training_rows(featured, weighted)
     model, rows = ML.fit_reranker(train, weighted, cfg.model)
-    path = _model_path(spark, folder, weighted, cfg)
+    _register(spark, model, _model_path(spark, folder, weighted, cfg))
+    return model, rows
+
+
+def _register(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a model below ``path`` as the current one there."""
     name = uuid.uuid4().hex
     model.write().save(os.path.join(path, name))
     # Registered last, so that a half-written model is never loaded.
     spark.createDataFrame([(name,)], "name string").write.mode("overwrite").parquet(os.path.join(path, "current"))
-    return model, rows
 
 
 def load_or_fit(spark: SparkSession, folder: str, weighted: bool, cfg: ExperimentConfig = ExperimentConfig()) -> PipelineModel:
@@ -140,6 +146,22 @@ def ordering_significance(spark: SparkSession, folder: str) -> DataFrame:
     return M.paired_differences(scored, ["prod_score", "item_ctr", "score_plain", "score_ips"], cfg.k)
 
 
+def pairwise_reranker(spark: SparkSession, folder: str) -> DataFrame:
+    """NDCG@10 and MRR on held-out days of a model trained on pairs within pages, beside the click model and two plain orderings.
+
+    The pairwise model is saved under ``pairwise`` in the folder's models.
+    """
+    cfg = ExperimentConfig()
+    rows = ML.scoring_rows(prepare_training_log(spark, folder))
+    train = train_rows(rows, cfg.cut)
+    pairwise, pairs = PW.fit_pairwise(train)
+    _register(spark, pairwise, os.path.join(output_folder(spark, "models", folder), "pairwise"))
+    clicks, _ = ML.fit_reranker(train, True, cfg.model)
+    scored = PW.score_pairwise(pairwise, ML.score(clicks, eval_rows(rows, cfg.cut), "score_ips"))
+    compared = M.compare_orderings(scored, ["prod_score", "item_ctr", "score_ips", "score_pairwise"], cfg.k)
+    return compared.withColumn("train_pairs", F.when(F.col("ordering") == "score_pairwise", F.lit(pairs).cast("long")))
+
+
 def rank_new_searches(spark: SparkSession, folder: str) -> DataFrame:
     """The best twenty listings of the market for every search of the held-out days; a rerun replaces the pages."""
     cfg = ExperimentConfig()
