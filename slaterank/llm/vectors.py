@@ -92,6 +92,8 @@ class Quantiser:
 
 def _units(vectors: pd.Series) -> np.ndarray:
     stacked = np.stack([np.frombuffer(v, dtype=np.float64) for v in vectors])
+    # The largest component becomes 1 first, so that no square overflows or vanishes.
+    stacked = stacked / np.abs(stacked).max(axis=1, keepdims=True)
     return stacked / np.linalg.norm(stacked, axis=1, keepdims=True)
 
 
@@ -164,43 +166,45 @@ def _linked(quantiser, min_cosine: float, key: tuple[int, int, int], rows: pd.Da
     return pd.DataFrame(found, columns=["a", "b", "n"], dtype=np.int64)
 
 
+def _links(stored: Stored, classes: DataFrame, total: int, length: int, min_cosine: float) -> DataFrame:
+    """Links ``a, b, n`` between ``total`` different vectors of one length, as :func:`_linked` gives them."""
+    lists = min(MAX_LISTS, -(-total // LIST_VECTORS))
+    sample = classes.orderBy(F.xxhash64("vec_id")).limit(max(MIN_SAMPLE, SAMPLE_PER_LIST * lists)).toPandas()
+    fitted = Quantiser(_units(sample["vector"]).astype(np.float32), lists)
+    quantiser = stored.spark.sparkContext.broadcast(fitted)
+    border = BORDER_SPREADS * np.sqrt((2 - 2 * min_cosine) / length)
+    placed = stored.write(
+        classes.mapInPandas(partial(_placed, quantiser, border), "vec_id long, copies long, vector binary, home int, lists array<int>")
+    )
+    return stored.write(
+        _dealt(placed).groupBy("list", "block", "chunk").applyInPandas(
+            lambda key, rows: _linked(quantiser, min_cosine, key, rows), "a long, b long, n long"
+        )
+    )
+
+
 def near_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``embeddings`` (``vec_id, embedding``).
 
-    Null, empty and zero vectors, those with null or non-finite components, and
-    those of another length than most link with nothing. Equal vectors are
-    compared once. The quantiser is fitted on a sample of ``SAMPLE_PER_LIST``
-    vectors per list, ``MIN_SAMPLE`` at least; all vectors are indexed.
+    Null, empty and zero vectors and those with null or non-finite components
+    link with nothing. Vectors are compared with all others of their length, each
+    length with a quantiser of its own. Equal vectors are compared once. A
+    quantiser is fitted on a sample of ``SAMPLE_PER_LIST`` vectors per list,
+    ``MIN_SAMPLE`` at least; all vectors are indexed.
     """
     spark = embeddings.sparkSession
     stored = Stored(spark, "vectors")
     vector = F.col("embedding").cast("array<double>")
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
-    rows = embeddings.select("vec_id", F.when(usable, vector).alias("vector"))
-    sizes = rows.where("vector IS NOT NULL").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    length = sizes["size"] if sizes else 0
-    rows = stored.write(rows.withColumn("vector", F.when(F.size("vector") == length, F.col("vector"))))
+    rows = stored.write(embeddings.select("vec_id", F.when(usable, vector).alias("vector")))
     classes = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     packed = F.pandas_udf(lambda vectors: pd.Series([np.asarray(v, dtype=np.float64).tobytes() for v in vectors], dtype=object), "binary")
     classes = stored.write(classes.select("vec_id", "copies", packed("vector").alias("vector")))
-    total = classes.count()
-    if total < 2:
-        links = spark.createDataFrame([], "a long, b long, n long")
-    else:
-        lists = min(MAX_LISTS, -(-total // LIST_VECTORS))
-        sample = classes.orderBy(F.xxhash64("vec_id")).limit(max(MIN_SAMPLE, SAMPLE_PER_LIST * lists)).toPandas()
-        fitted = Quantiser(_units(sample["vector"]).astype(np.float32), lists)
-        quantiser = spark.sparkContext.broadcast(fitted)
-        border = BORDER_SPREADS * np.sqrt((2 - 2 * min_cosine) / length)
-        placed = stored.write(
-            classes.mapInPandas(partial(_placed, quantiser, border), "vec_id long, copies long, vector binary, home int, lists array<int>")
-        )
-        stored.drop(classes)
-        links = stored.write(
-            _dealt(placed).groupBy("list", "block", "chunk").applyInPandas(
-                lambda key, rows: _linked(quantiser, min_cosine, key, rows), "a long, b long, n long"
-            )
-        )
+    length = F.expr("octet_length(vector) div 8")
+    links = spark.createDataFrame([], "a long, b long, n long")
+    for size, total in classes.groupBy(length).count().where("count > 1").collect():
+        links = links.union(_links(stored, classes.where(length == size), total, size, min_cosine))
+    stored.drop(classes)
     counts = links.groupBy(F.col("a").alias("_a")).agg(F.sum("n").alias("_n"))
     found = components(links.select("a", "b")).toDF("_node", "_component")
     same = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("_class"), F.count("*").alias("_copies"))

@@ -119,6 +119,13 @@ def test_vector_duplicates_match_brute_force(spark, monkeypatch, block):
     }
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [1e200, 1e199], [1.0, 0.0, 0.0], [1e-200, 0.0, 1e-201], [0.0, 1.0, 0.0], [5.0]]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(table).collect()}
+    assert found == {0: (2, 0), 1: (2, 0), 2: (0, 2), 3: (2, 0), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (0, 7)}
+
+
 def test_fingerprints_recover_all_differences(corpus):
     shorter = F.expr("left(text, cast(length(text) / 2 as int))")
     rows = sketches.compare_versions(corpus.withColumns({"half": shorter, "same": F.col("text")}), "text", ("half", "same"))
