@@ -29,6 +29,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 KNOWN_WORDS = 50_000
 # Split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Pieces ranked by one task at a time: with their ids, these take 40 MB at most.
+BLOCK_PIECES = 10_000
 SLOT_SCHEMA = "length int, first_rank long, last_rank long, first_sequence long, each long, first_offset long"
 
 
@@ -147,7 +149,11 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = spark.createDataFrame(plan_best_fit(counts, capacity), SLOT_SCHEMA).withColumnRenamed("length", "_length")
     ranked = running_totals(
-        pieces.withColumns({"_key": F.struct("doc_id", "piece"), "_one": F.lit(1)}), "length", "_key", {"_rank": "_one"}
+        pieces.withColumns({"_key": F.struct("doc_id", "piece"), "_one": F.lit(1)}),
+        "length",
+        "_key",
+        {"_rank": "_one"},
+        BLOCK_PIECES,
     )
     nth = F.col("_rank") - F.col("first_rank")
     return (
