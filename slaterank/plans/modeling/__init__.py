@@ -15,11 +15,13 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ...functions import flag
+from ...operators import attention as A
 from ...operators import metrics as M
 from ...operators import model as ML
 from ...operators import pairs as PW
 from ...operators import propensity as P
 from ...operators import signals as S
+from ...operators import quality as Q
 from ...operators.ordering import value_ranks
 from ...operators.split import split_counts
 from ...sources import stage_columns, table_path
@@ -27,8 +29,9 @@ from ...sources.outputs import output_folder, read_table, write_table
 from ..common import CUT, eval_rows, impressions, listings, searches, train_rows, with_popularity
 from ..ingest import prepare_training_log
 from .backtest import backtest
-from .experiment import ExperimentConfig, featured_log, run_experiment
+from .experiment import SETTINGS_SCHEMA, ExperimentConfig, featured_log, run_experiment
 from .serving import rank_markets
+from .tuning import tune
 
 SCORED_COLUMNS = ["search_id", "item_id", "day", "grade", *S.FEATURE_COLS, "score"]
 IMPORTANCE_SCHEMA = T.StructType(
@@ -56,16 +59,17 @@ def fit_and_save(spark: SparkSession, folder: str, weighted: bool, cfg: Experime
     _, featured = featured_log(train_rows(impressions(spark, folder, "experiment"), cfg.cut), cfg)
     train = ML.training_rows(featured, weighted)
     model, rows = ML.fit_reranker(train, weighted, cfg.model)
-    _register(spark, model, _model_path(spark, folder, weighted, cfg))
+    _register(spark, model, _model_path(spark, folder, weighted, cfg), cfg)
     return model, rows
 
 
-def _register(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Save a model below ``path`` as the current one there."""
+def _register(spark: SparkSession, model: PipelineModel, path: str, cfg: ExperimentConfig = ExperimentConfig()) -> None:
+    """Save a model below ``path`` as the current one there, with the settings it was fitted with."""
     name = uuid.uuid4().hex
     model.write().save(os.path.join(path, name))
     # Registered last, so that a half-written model is never loaded.
-    spark.createDataFrame([(name,)], "name string").write.mode("overwrite").parquet(os.path.join(path, "current"))
+    current = spark.createDataFrame([{"name": name, **cfg.settings()}], f"name string, {SETTINGS_SCHEMA}")
+    current.write.mode("overwrite").parquet(os.path.join(path, "current"))
 
 
 def load_or_fit(spark: SparkSession, folder: str, weighted: bool, cfg: ExperimentConfig = ExperimentConfig()) -> PipelineModel:
@@ -162,6 +166,36 @@ def pairwise_reranker(spark: SparkSession, folder: str) -> DataFrame:
     return compared.withColumn("train_pairs", F.when(F.col("ordering") == "score_pairwise", F.lit(pairs).cast("long")))
 
 
+def tune_reranker(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clip and tree depth tried on days 19 to 23, and the best one's NDCG@10 on the held-out days.
+
+    The best setting's model, refitted on all training days, is saved under
+    ``tuned`` in the folder's models, with its settings; see :func:`tuned_model`.
+    """
+    log = Q.drop_copies(impressions(spark, folder, "experiment"))
+    found = tune(log, clips=(0.05, 0.2, 1.0), depths=(3, 5), validation_day=19)
+    _register(spark, found.model, os.path.join(output_folder(spark, "models", folder), "tuned"), found.chosen)
+    return found.tried
+
+
+def tuned_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, dict]:
+    """The model that :func:`tune_reranker` saved for ``folder``, and its settings."""
+    path = os.path.join(output_folder(spark, "models", folder), "tuned")
+    settings = spark.read.parquet(os.path.join(path, "current")).first().asDict()
+    return PipelineModel.load(os.path.join(path, settings.pop("name"))), settings
+
+
+def listing_attention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market and ordering of the held-out pages, how evenly attention is spread over the market's listings."""
+    cfg = ExperimentConfig()
+    log = prepare_training_log(spark, folder)
+    curve = P.fit_propensity_curve(train_rows(log, cfg.cut))
+    model = ML.train_reranker(train_rows(log, cfg.cut), True, cfg.model)
+    pages = ML.score(model, ML.scoring_rows(eval_rows(log, cfg.cut)), "score_ips")
+    orderings = ["prod_score", "item_ctr", "score_ips"]
+    return A.attention_by_market(A.listing_attention(pages, orderings, curve), listings(spark, folder), orderings)
+
+
 def rank_new_searches(spark: SparkSession, folder: str) -> DataFrame:
     """The best twenty listings of the market for every search of the held-out days; a rerun replaces the pages."""
     cfg = ExperimentConfig()
@@ -284,6 +318,7 @@ def results_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = [
     "ExperimentConfig",
     "fit_and_save",
+    "listing_attention",
     "load_or_fit",
     "model_comparison",
     "ordering_significance",
@@ -297,6 +332,8 @@ __all__ = [
     "score_impressions",
     "train_reranker",
     "train_reranker_unweighted",
+    "tune_reranker",
+    "tuned_model",
     "walk_forward_backtest",
     "weighted_reranker_ndcg",
 ]
