@@ -41,6 +41,26 @@ def test_train_reports_importances(spark, small, weighted):
     assert {r["train_rows"] for r in rows} == {n}
 
 
+def test_small_partitions_are_gathered_for_a_fit(spark, monkeypatch):
+    passed = []
+
+    class Fitted:
+        def __init__(self, stages):
+            pass
+
+        def fit(self, data):
+            passed.append((data.rdd.getNumPartitions(), data.count()))
+
+    monkeypatch.setattr(ML, "Pipeline", Fitted)
+    rows = spark.range(3000).select(F.lit(True).alias("clicked"), *[F.rand(1).alias(c) for c in FEATURE_COLS])
+    assert ML.fit_reranker(rows.repartition(200), weighted=False)[1] == 3000
+    assert passed == [(2 * spark.sparkContext.defaultParallelism, 3000)]
+    assert ML.gathered(rows.repartition(200), 100 * ML.ROWS_PER_TASK).rdd.getNumPartitions() == 100
+    few = rows.repartition(3).persist()
+    assert ML.gathered(few, 3000) is few
+    few.unpersist()
+
+
 def test_weighting_changes_the_model(spark, small):
     ips = modeling.load_or_fit(spark, small, True)
     plain = modeling.load_or_fit(spark, small, False)
