@@ -61,6 +61,33 @@ def test_small_partitions_are_gathered_for_a_fit(spark, monkeypatch):
     few.unpersist()
 
 
+def test_many_rows_are_added_up_for_a_fit(spark, monkeypatch):
+    # Made-up clicks: likelier for a high first feature, on rows with few different features.
+    names = dict(zip(FEATURE_COLS, (4, 2, 2, 2, 2)))
+    rows = spark.range(20_000).select(
+        *[(F.floor(F.rand(i) * n) / n).alias(name) for i, (name, n) in enumerate(names.items())],
+        (F.rand(9) * 4).alias("ips_weight"), F.rand(10).alias("_chance"),
+    )
+    rows = rows.withColumn("clicked", F.col("_chance") < F.col("item_ctr")).drop("_chance").persist()
+    params = ML.RerankerParams(max_iter=5, max_depth=3, subsampling_rate=1.0)
+    known = rows.select(*FEATURE_COLS).distinct()
+    variants = [("ips_weight", params), (None, params)]
+    plain = [ML.score(model, known).collect() for model in ML.fit_variants(rows, variants)[0]]
+
+    sizes = []
+    gathered = ML.gathered
+    monkeypatch.setattr(ML, "gathered", lambda data, size: sizes.append(size) or gathered(data, size))
+    monkeypatch.setattr(ML, "ROWS_FITTED_SINGLY", 1000)
+    models, count = ML.fit_variants(rows, variants)
+    assert count == 20_000
+    assert sizes == [rows.select(*FEATURE_COLS, "clicked").distinct().count()]
+    # Without subsampling, sums teach the same trees as single rows.
+    for model, expected in zip(models, plain):
+        found = {r[:5]: r["score"] for r in ML.score(model, known).collect()}
+        assert found == pytest.approx({r[:5]: r["score"] for r in expected})
+    rows.unpersist()
+
+
 def test_weighting_changes_the_model(spark, small):
     ips = modeling.load_or_fit(spark, small, True)
     plain = modeling.load_or_fit(spark, small, False)
