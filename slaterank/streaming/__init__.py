@@ -7,6 +7,7 @@ from .jobs import (
     read_item_statistics,
     read_late_arrivals,
     read_position_ctr,
+    read_quarantine,
     read_user_prior_ctr,
     run_clean_ingest,
     run_daily_engagement,
@@ -27,6 +28,7 @@ __all__ = [
     "read_item_statistics",
     "read_late_arrivals",
     "read_position_ctr",
+    "read_quarantine",
     "read_user_prior_ctr",
     "run_clean_ingest",
     "run_daily_engagement",

@@ -1,3 +1,4 @@
+import glob
 import os
 from datetime import datetime
 
@@ -7,6 +8,7 @@ import pytest
 
 from slaterank import streaming as ST
 from slaterank.operators import propensity as P
+from slaterank.operators import quality as Q
 from slaterank.plans import result_sql, streams
 from slaterank.plans.common import impressions, train_rows
 from slaterank.sources.schema import IMPRESSION_SCHEMA
@@ -102,3 +104,23 @@ def test_weights_keep_the_first_curve_when_the_log_grows(spark, tmp_path):
     arrive(10, 10)
     weights = streams.streaming_ips_weights(spark, str(tmp_path)).where("clicked AND position = 2")
     assert [r.ips_weight for r in weights.collect()] == [2.0] * 15
+
+
+def test_clean_ingest_writes_few_files_per_day(spark, small, tmp_path):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        ST.run_clean_ingest(spark, os.path.join(small, "impressions.parquet"), str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    days = glob.glob(str(tmp_path / "log" / "accepted=true" / "day=*"))
+    assert len(days) == 30
+    assert max(len(glob.glob(f"{day}/*.parquet")) for day in days) <= 8
+
+
+def test_clean_ingest_keeps_broken_rows_with_their_reason(spark, odd, tmp_path):
+    log = impressions(spark, odd)
+    ST.run_clean_ingest(spark, os.path.join(odd, "impressions.parquet"), str(tmp_path))
+    found = ST.read_quarantine(spark, str(tmp_path)).select("search_id", "item_id", "reason")
+    expected = Q.quarantined_rows(log).select("search_id", "item_id", "reason")
+    assert sorted(found.collect()) == sorted(expected.collect())
