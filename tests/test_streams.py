@@ -124,3 +124,13 @@ def test_clean_ingest_keeps_broken_rows_with_their_reason(spark, odd, tmp_path):
     found = ST.read_quarantine(spark, str(tmp_path)).select("search_id", "item_id", "reason")
     expected = Q.quarantined_rows(log).select("search_id", "item_id", "reason")
     assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_streams_remember_keys_outside_the_heap(spark, small, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    ST.run_user_history(spark, os.path.join(small, "impressions.parquet"), str(tmp_path))
+    (started,) = glob.glob(str(tmp_path / "_checkpoints" / "*" / "offsets" / "0"))
+    with open(started) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get(setting) == before
