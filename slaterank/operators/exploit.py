@@ -7,9 +7,11 @@ comparison of listings that were shown at neighbouring positions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import flag
@@ -26,19 +28,46 @@ def exploit_cells(log: DataFrame) -> DataFrame:
     return rows.groupBy("item_id", "position").agg(F.count("*").alias("n"), F.sum(flag("clicked")).cast("long").alias("clicks"))
 
 
-def _expected(n: Column, clicks: Column, theta: Column, gamma: Column, unseen: Column) -> Column:
-    """Rows of a cell that were examined, or appealing: all clicked ones, and others by their probability."""
-    return clicks + F.when(n > clicks, (n - clicks) * unseen / (F.lit(1.0) - theta * gamma)).otherwise(F.lit(0.0))
+def _round(at: np.ndarray, n: np.ndarray, clicks: np.ndarray, theta: np.ndarray, gamma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of each cell that were examined, and those that appealed: all clicked ones, and others by their probability."""
+    seen, others = theta[at], n - clicks
+    per_row = np.divide(others, 1 - seen * gamma, out=np.zeros(len(at)), where=others > 0)
+    return clicks + per_row * seen * (1 - gamma), clicks + per_row * gamma * (1 - seen)
 
 
-def _next_gamma(gamma: Column, theta: Column) -> Column:
-    """A listing's attractiveness after a round, from its cells and the positions' examination."""
+def _cells(listings: pa.RecordBatch, steps: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """``at, n, clicks`` of all cells, each one's listing, and the listings' attractiveness after one round per row of ``steps``."""
+    lists = [listings.column(name) for name in ("at", "n", "clicks")]
+    cells = [column.flatten().to_numpy() for column in lists]
+    owner = np.repeat(np.arange(len(listings)), lists[0].value_lengths().to_numpy())
+    gamma, rows = (listings.column(name).to_numpy() for name in ("gamma", "rows"))
+    for theta in steps:
+        gamma = np.bincount(owner, _round(*cells, theta, gamma[owner])[1], len(listings)) / rows
+    return cells, owner, gamma
 
-    def add(total: Column, cell: Column) -> Column:
-        at = theta[cell["at"]]
-        return total + _expected(cell["n"], cell["clicks"], at, gamma, gamma * (F.lit(1.0) - at))
 
-    return F.aggregate("cells", F.lit(0.0), add) / F.col("rows")
+def _updated(state: DataFrame, steps: list[list[float]]) -> DataFrame:
+    """``state`` after one more round for each list of the positions' examination in ``steps``."""
+
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gamma = _cells(batch, np.array(steps))[2]
+            yield batch.set_column(batch.schema.get_field_index("gamma"), "gamma", pa.array(gamma))
+
+    return state.mapInArrow(update, state.schema)
+
+
+def _examined(state: DataFrame, steps: list[list[float]], theta: list[float]) -> dict[int, float]:
+    """Examined rows per position, given ``theta`` and the listings' attractiveness after ``steps``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(theta))
+        for batch in batches:
+            cells, owner, gamma = _cells(batch, np.array(steps))
+            total += np.bincount(cells[0], _round(*cells, np.array(theta), gamma[owner])[0], len(theta))
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(theta)), pa.int32()), pa.array(total)], ["at", "examined"])
+
+    return dict(state.mapInArrow(add, "at int, examined double").groupBy("at").agg(F.sum("examined")).collect())
 
 
 def fit_click_model(
@@ -48,9 +77,10 @@ def fit_click_model(
 
     Returns ``(position, theta, rows)`` per position, and a table ``item_id,
     attractiveness``. A listing's cells, one per position, stay together in one
-    row, so rounds need no shuffle of listings; only one sum per position
-    reaches the driver. ``store`` writes a table and reads it back; every
-    ``every`` rounds it cuts the lineage, so that a lost executor costs a few.
+    row, so rounds need no shuffle of listings, and many listings are computed
+    at once as arrays; only one sum per position reaches the driver. ``store``
+    writes a table and reads it back; every ``every`` rounds it cuts the
+    lineage, so that a lost executor costs a few.
     """
     cells = store(exploit_cells(log))
     sizes = {r["position"]: r["rows"] for r in cells.groupBy("position").agg(F.sum("n").alias("rows")).collect()}
@@ -59,24 +89,17 @@ def fit_click_model(
     state = store(
         cells.groupBy("item_id")
         .agg(F.collect_list(F.struct(at.alias("at"), "n", "clicks")).alias("cells"), F.sum("n").alias("rows"))
-        .withColumn("gamma", F.lit(0.5))
+        .select("item_id", "cells.at", "cells.n", "cells.clicks", "rows", F.lit(0.5).alias("gamma"))
     )
     theta, since = [0.5] * len(positions), []
-
-    def current() -> Column:
-        steps = F.array(*[F.array(*map(F.lit, t)) for t in since])
-        return F.aggregate(steps, F.col("gamma"), _next_gamma) if since else F.col("gamma")
-
-    for done in range(rounds if positions else 0):
+    for _ in range(rounds if positions else 0):
         if len(since) == every:
-            state, since = store(state.withColumn("gamma", current())), []
-        seen = F.array(*map(F.lit, theta))[F.col("cell.at")]
-        examined = _expected(F.col("cell.n"), F.col("cell.clicks"), seen, F.col("g"), seen * (F.lit(1.0) - F.col("g")))
-        sums = state.select(current().alias("g"), F.explode("cells").alias("cell")).groupBy("cell.at").agg(F.sum(examined).alias("examined"))
-        found = dict(sums.collect())
+            state, since = store(_updated(state, since)), []
+        found = _examined(state, since, theta)
         since = [*since, theta]
         theta = [found[i] / sizes[p] for i, p in enumerate(positions)]
-    return list(zip(positions, theta, [sizes[p] for p in positions])), state.select("item_id", current().alias("attractiveness"))
+    appeal = _updated(state, since).select("item_id", F.col("gamma").alias("attractiveness"))
+    return list(zip(positions, theta, [sizes[p] for p in positions])), appeal
 
 
 def swap_steps(log: DataFrame) -> DataFrame:

@@ -48,6 +48,15 @@ def test_click_model_equals_row_by_row_fit(spark, small):
     assert {r["item_id"]: pytest.approx(r["attractiveness"]) for r in appeal.collect()} == {item: gamma[i] for item, i in items.items()}
 
 
+def test_rounds_compute_many_listings_at_once(spark):
+    log = spark.createDataFrame([(1, 1, True, False), (1, 2, False, False), (2, 1, False, False)], LOG)
+    _, appeal = X.fit_click_model(log, lambda table: table.localCheckpoint(), rounds=3, every=2)
+    plan = appeal._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "lambda" not in plan
+    _, gamma = brute_click_model([(1, 1, True), (2, 1, False), (1, 2, False)], 3)
+    assert {r["item_id"]: pytest.approx(r["attractiveness"]) for r in appeal.collect()} == {1: gamma[1], 2: gamma[2]}
+
+
 LOG = "item_id long, position int, clicked boolean, is_explore boolean"
 
 
