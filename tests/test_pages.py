@@ -113,3 +113,10 @@ def test_no_market_with_listings_gives_no_pages(spark, small, tmp_path):
     spark.read.parquet(f"{small}/searches.parquet").write.parquet(str(tmp_path / "searches.parquet"))
     spark.read.parquet(f"{small}/listings.parquet").limit(0).write.parquet(str(tmp_path / "listings.parquet"))
     assert pages.build_result_pages(spark, str(tmp_path)).count() == 0
+
+
+def test_candidates_are_spread_over_tasks_by_market(spark, small):
+    pairs = pages.candidates(spark, small).select(F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at"), "city_id")
+    tasks = pairs.toPandas().sort_values("at").groupby("part")["city_id"]
+    assert len(tasks) > 1
+    assert all((cities != cities.shift()).sum() == cities.nunique() for _, cities in tasks)
