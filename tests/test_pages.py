@@ -120,3 +120,9 @@ def test_candidates_are_spread_over_tasks_by_market(spark, small):
     tasks = pairs.toPandas().sort_values("at").groupby("part")["city_id"]
     assert len(tasks) > 1
     assert all((cities != cities.shift()).sum() == cities.nunique() for _, cities in tasks)
+
+
+def test_explore_pages_need_no_sort_over_pairs(spark, small):
+    slates = pages.select_slate(spark, small)
+    plan = slates._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(city_id" in plan and "windowspecdefinition(search_id" not in plan
